@@ -13,7 +13,7 @@ from postlens.sources.tables import ARCHIVE, CLASSES, CURRENT, LEXICON, read_pos
 def stored_posts(spark: SparkSession, data_dir: str, columns: list[str],
                  collection: str = CURRENT) -> DataFrame:
     """Flat posts of a stored collection, only the named post columns."""
-    return from_documents(read_posts(spark, data_dir, collection), columns)
+    return from_documents(read_posts(spark, data_dir, collection), list(dict.fromkeys(columns)))
 
 
 def both_periods(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -22,6 +22,7 @@ def both_periods(spark: SparkSession, data_dir: str, columns: list[str]) -> Data
     The union is positional on identical schemas, so the two scans stay
     separate and each keeps its own column pruning.
     """
+    columns = list(dict.fromkeys(columns))
     current = stored_posts(spark, data_dir, columns, CURRENT).withColumn("period", F.lit("current"))
     archive = stored_posts(spark, data_dir, columns, ARCHIVE).withColumn("period", F.lit("archive"))
     return current.unionByName(archive)

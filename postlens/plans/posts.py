@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators import aggregates, extract, filters, rankings
 from postlens.operators.normalize import from_documents as documents_to_posts
-from postlens.plans.common import stored_posts
+from postlens.plans.common import both_periods, stored_posts
 from postlens.sources.tables import read_posts
 
 # Posts as every job here reads them, in DuckDB SQL.
@@ -269,3 +269,56 @@ WHERE "user" IS NOT NULL AND "user"._id IS NOT NULL
 def from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored current documents read into flat posts."""
     return documents_to_posts(read_posts(spark, data_dir))
+
+
+# ---------------------------------------------------------------- periods
+
+PERIOD_POSTS_SQL = """
+docs AS (
+  SELECT 'current' AS period, * FROM posts_current
+  UNION ALL
+  SELECT 'archive' AS period, * FROM posts_archive
+),
+posts AS (
+  SELECT period, _id AS id, coalesce(text, '') AS text,
+         list_filter(string_split(coalesce(hashtag, ''), '#'), lambda t: t <> '') AS hashtags
+  FROM docs
+  WHERE "user" IS NOT NULL AND "user"._id IS NOT NULL
+)"""
+
+HASHTAG_COUNTS_BY_PERIOD_SQL = "WITH " + PERIOD_POSTS_SQL + """,
+totals AS (SELECT period, count(*) AS total FROM posts GROUP BY period),
+tags AS (SELECT DISTINCT period, id, unnest(hashtags) AS hashtag FROM posts)
+SELECT t.period, t.hashtag, count(*) AS posts, count(*) / any_value(p.total) AS share
+FROM tags t JOIN totals p USING (period)
+GROUP BY t.period, t.hashtag
+"""
+
+MENTION_COUNTS_BY_PERIOD_SQL = "WITH " + PERIOD_POSTS_SQL + """,
+tokens AS (SELECT period, unnest(string_split(text, ' ')) AS tok FROM posts)
+SELECT period, tok AS mention, count(*) AS n
+FROM tokens WHERE starts_with(tok, '@') AND length(tok) > 1
+GROUP BY period, tok
+"""
+
+
+def hashtag_counts_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts carrying each entity tag per period, and their share of the period's posts.
+
+    The period totals are one small aggregate (a row per period) joined by
+    broadcast; the tag counts combine map-side.
+    """
+    posts = both_periods(spark, data_dir, ["id", "hashtags"])
+    totals = posts.groupBy("period").agg(F.count(F.lit(1)).alias("_total"))
+    per_tag = (extract.explode_distinct_tags(posts, ["period"])
+               .groupBy("period", "hashtag").agg(F.count(F.lit(1)).alias("posts")))
+    # one row per period: two rows at most
+    joined = per_tag.join(F.broadcast(totals), "period")
+    return joined.select("period", "hashtag", "posts", (F.col("posts") / F.col("_total")).alias("share"))
+
+
+def mention_counts_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each mention token per period."""
+    posts = both_periods(spark, data_dir, ["id", "text"])
+    tokens = extract.extract_mentions(posts, keep=["period"])
+    return aggregates.occurrence_counts(tokens, "mention", ["period"]).select("period", "mention", "n")

@@ -20,6 +20,8 @@ CASES = [
     ("hashtag_pairs", posts.hashtag_pairs, posts.HASHTAG_PAIRS_SQL),
     ("top_retweeted_by_hashtag", posts.top_retweeted_by_hashtag, posts.TOP_RETWEETED_BY_HASHTAG_SQL),
     ("from_documents", posts.from_documents, posts.FROM_DOCUMENTS_SQL),
+    ("hashtag_counts_by_period", posts.hashtag_counts_by_period, posts.HASHTAG_COUNTS_BY_PERIOD_SQL),
+    ("mention_counts_by_period", posts.mention_counts_by_period, posts.MENTION_COUNTS_BY_PERIOD_SQL),
 ]
 
 
