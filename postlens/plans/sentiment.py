@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.formatting import percent_text
 from postlens.operators import aggregates, extract, filters
-from postlens.operators.sentiment import PCT_COLUMNS, score_sentiment
+from postlens.operators.sentiment import score_sentiment
 from postlens.plans.common import both_periods, sentiment_model, stored_posts
 from postlens.sources.tables import LABELS, read_table
 
@@ -274,8 +274,6 @@ def sentiment_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("label", "score").agg(F.count(F.lit(1)).alias("n"))
 
 
-__all__ = ["PCT_COLUMNS"]
-
 
 # Both collections, keyed by period and id, scored by the same statements.
 PERIOD_SCORED_SQL = SCORED_SQL.replace('''posts AS (
