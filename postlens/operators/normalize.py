@@ -58,20 +58,20 @@ def live_posts(messages: DataFrame) -> DataFrame:
     parsed = parse_live(messages).where("is_post")
     m = F.col("msg")
     retweets = F.when(m["retweetedStatus"].isNotNull(),
-                      F.coalesce(m["retweetedStatus.retweetCount"], F.lit(0))).otherwise(F.lit(0))
+                      F.coalesce(m["retweetedStatus"]["retweetCount"], F.lit(0))).otherwise(F.lit(0))
     return parsed.select(
         *keep,
         m["id"].alias("id"),
         F.coalesce(m["text"], F.lit("")).alias("text"),
-        _entity_tags(m["entities.hashTags"]).alias("hashtags"),
+        _entity_tags(m["entities"]["hashTags"]).alias("hashtags"),
         F.coalesce(m["languageCode"], F.lit("")).alias("lang"),
         retweets.cast("int").alias("retweet_count"),
         F.coalesce(m["favoriteCount"], F.lit(0)).cast("int").alias("favorite_count"),
-        m["user.id"].alias("user_id"),
-        F.coalesce(m["user.name"], F.lit("")).alias("user_name"),
-        F.coalesce(m["user.screenName"], F.lit("")).alias("screen_name"),
-        F.coalesce(m["user.location"], F.lit(UNKNOWN_LOCATION)).alias("location"),
-        F.coalesce(m["user.followersCount"], F.lit(0)).cast("int").alias("followers_count"),
+        m["user"]["id"].alias("user_id"),
+        F.coalesce(m["user"]["name"], F.lit("")).alias("user_name"),
+        F.coalesce(m["user"]["screenName"], F.lit("")).alias("screen_name"),
+        F.coalesce(m["user"]["location"], F.lit(UNKNOWN_LOCATION)).alias("location"),
+        F.coalesce(m["user"]["followersCount"], F.lit(0)).cast("int").alias("followers_count"),
     )
 
 
@@ -180,15 +180,15 @@ def archive_posts(lines: DataFrame) -> DataFrame:
         *keep,
         r["id"].alias("id"),
         r["text"].alias("text"),
-        _entity_tags(r["entities.hashtags"]).alias("hashtags"),
+        _entity_tags(r["entities"]["hashtags"]).alias("hashtags"),
         F.lit("N/D").alias("lang"),
         F.lit(0).alias("retweet_count"),
         F.lit(0).alias("favorite_count"),
-        r["user.id"].alias("user_id"),
-        F.coalesce(r["user.name"], F.lit("")).alias("user_name"),
-        F.coalesce(r["user.screen_name"], F.lit("")).alias("screen_name"),
-        F.coalesce(r["user.location"], F.lit(UNKNOWN_LOCATION)).alias("location"),
-        F.coalesce(r["user.followers_count"], F.lit(0)).cast("int").alias("followers_count"),
+        r["user"]["id"].alias("user_id"),
+        F.coalesce(r["user"]["name"], F.lit("")).alias("user_name"),
+        F.coalesce(r["user"]["screen_name"], F.lit("")).alias("screen_name"),
+        F.coalesce(r["user"]["location"], F.lit(UNKNOWN_LOCATION)).alias("location"),
+        F.coalesce(r["user"]["followers_count"], F.lit(0)).cast("int").alias("followers_count"),
     )
 
 
