@@ -322,3 +322,37 @@ def mention_counts_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = both_periods(spark, data_dir, ["id", "text"])
     tokens = extract.extract_mentions(posts, keep=["period"])
     return aggregates.occurrence_counts(tokens, "mention", ["period"]).select("period", "mention", "n")
+
+
+# ---------------------------------------------------------------- approximate mention ranking
+
+# Frequent-items sketch size for mentions: count error at most 3.5 / size
+# of all mention tokens, here about 0.005 %.
+MENTION_SKETCH_ITEMS = 65536
+
+
+def approx_top_mentions(spark: SparkSession, data_dir: str, min_share: float = 0.001,
+                        max_share_unlisted: float = 0.0005, sketch_items: int = MENTION_SKETCH_ITEMS,
+                        groups: int = 16) -> DataFrame:
+    """Most-mentioned tokens from mergeable frequent-items sketches.
+
+    Mentions are split into ``groups`` disjoint slices by a hash, so the
+    final sketch merges run in parallel and each slice's error is bounded
+    by its own (smaller) token count. Every partition builds partial
+    sketches map-side; only sketches cross the shuffle. A mention is listed
+    when its estimate reaches the midpoint of the two shares, so every
+    mention at ``min_share`` of all tokens is listed and none below
+    ``max_share_unlisted``.
+    """
+    threshold = (min_share + max_share_unlisted) / 2
+    k = int(1 / threshold) + 1
+    tokens = extract.extract_mentions(_posts(spark, data_dir, "id", "text"))
+    sketches = tokens.groupBy(F.pmod(F.xxhash64("mention"), F.lit(groups)).alias("g")).agg(
+        F.call_function("approx_top_k_accumulate", F.col("mention"), F.lit(sketch_items)).alias("sketch"),
+        F.count(F.lit(1)).alias("m"))
+    total = sketches.select(F.sum("m")).scalar()
+    est = (sketches.select(F.explode(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k))).alias("e"))
+           .select(F.col("e.item").alias("mention"), F.col("e.count").cast("long").alias("n_est")))
+    listed = est.where(F.col("n_est") >= total * F.lit(threshold))
+    # at most 1 / threshold mentions can reach the threshold, so k rows hold them all
+    return rankings.top_k(listed, k, "n_est", "mention").select("rank", "mention", "n_est")

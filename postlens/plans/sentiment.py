@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.formatting import percent_text
-from postlens.operators import aggregates, extract, filters
-from postlens.operators.sentiment import score_sentiment
+from postlens.operators import aggregates, dedup, extract, filters, training
+from postlens.operators.sentiment import model_from_weight_table, score_sentiment
 from postlens.plans.common import both_periods, sentiment_model, stored_posts
-from postlens.sources.tables import LABELS, read_table
+from postlens.session import work_path
+from postlens.sources.tables import CLASSES, LABELS, read_table
 
 # Scored current posts in DuckDB SQL: last sentence, lexicon sums, biases,
 # largest class, softmax percentages.
@@ -316,3 +317,36 @@ tags AS (SELECT DISTINCT id, period, label, unnest(hashtags) AS hashtag FROM sco
 counts AS (SELECT hashtag, period, label, count(*) AS n FROM tags GROUP BY hashtag, period, label)
 SELECT hashtag, period, label, n, n / sum(n) OVER (PARTITION BY hashtag, period) AS share FROM counts
 """
+
+
+def sentiment_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a weight table from the human labels and write it.
+
+    Returns the written table: one row per token with integer milli-logits
+    ``w0..w4``, plus the ``""`` row holding the five class biases.
+    """
+    posts = stored_posts(spark, data_dir, ["id", "text"])
+    rows = training.training_rows(posts, read_table(spark, data_dir, LABELS))
+    table = training.train_weight_table(rows)
+    target = work_path(spark, "sentiment_weights")
+    table.write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def training_quality(spark: SparkSession, data_dir: str, weights: DataFrame) -> DataFrame:
+    """Accuracy and class-averaged recall of a weight table on its training posts.
+
+    Each distinct labelled post is scored with the table and compared with
+    its most frequent human label (ties to the lowest class).
+    """
+    posts = stored_posts(spark, data_dir, ["id", "text"])
+    labels = human_labels(spark, data_dir)
+    votes = labels.groupBy("post_id", "label").agg(F.count(F.lit(1)).alias("votes"))
+    majority = dedup.first_per_key(votes, "post_id", [F.col("votes").desc(), F.col("label").asc()])
+    model = model_from_weight_table(weights, read_table(spark, data_dir, CLASSES))
+    labelled = posts.join(majority.select(F.col("post_id").alias("id"), F.col("label").alias("truth")), "id")
+    scored = score_sentiment(labelled, model, keep=["truth"])
+    hit = F.coalesce((F.col("score") == F.col("truth")).cast("double"), F.lit(0.0))
+    per_class = scored.groupBy("truth").agg(F.avg(hit).alias("recall"), F.count(F.lit(1)).alias("n"))
+    return per_class.agg((F.sum(F.col("recall") * F.col("n")) / F.sum("n")).alias("accuracy"),
+                         F.avg("recall").alias("mean_recall"))
