@@ -70,7 +70,9 @@ class WindowedJob:
                 touched = [r["window_id"] for r in partial.select("window_id").distinct().collect()]
                 if not touched:
                     return
-                (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                # one file per touched window: cluster the partial rows by window first
+                (partial.repartition("window_id").write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic")
                  .partitionBy("window_id", "batch_id").parquet(parts))
             finally:
                 partial.unpersist()
