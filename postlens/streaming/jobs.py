@@ -20,7 +20,7 @@ from postlens.schemas import DOCUMENT_SCHEMA, MESSAGE_SCHEMA
 from postlens.session import work_path
 from postlens.sources import sinks
 from postlens.sources.messages import RECORD_KEY, stream_messages
-from postlens.sources.tables import CURRENT, read_posts
+from postlens.sources.tables import CURRENT, MESSAGES, read_posts
 from postlens.streaming.windowed import WINDOW, WindowedJob, read_final, with_window
 
 WINDOW_KEYS = ["window_id", "window_start", "window_end"]
@@ -250,7 +250,7 @@ def approx_distinct_hashtags_per_window(spark: SparkSession, data_dir: str) -> D
 
 def trending_per_trigger_stream(spark: SparkSession, source: str, folder: str,
                                 processing_time: str | None = "15 seconds", available_now: bool = False,
-                                fmt: str = "parquet", options: dict | None = None):
+                                fmt: str = "parquet", options: dict | None = None, table: str | None = MESSAGES):
     """Rank the hashtags of whatever each micro-batch receives, with no state.
 
     This is the original live job: a processing-time trigger every 15
@@ -264,7 +264,7 @@ def trending_per_trigger_stream(spark: SparkSession, source: str, folder: str,
         ranked = rankings.rank_within(counts, ["batch_id"], "n", "hashtag")
         sinks.overwrite_partitions(ranked, f"{folder}/final", "batch_id")
 
-    writer = (stream_messages(spark, source, fmt, options).writeStream.foreachBatch(write_batch)
+    writer = (stream_messages(spark, source, fmt, options, table=table).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{folder}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     query = writer.start()

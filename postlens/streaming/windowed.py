@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.sources.messages import RECORD_KEY, stream_messages
+from postlens.sources.tables import MESSAGES
 
 WINDOW = "15 seconds"
 
@@ -58,10 +59,15 @@ class WindowedJob:
 
     def run(self, spark: SparkSession, source: str, folder: str, fmt: str = "parquet",
             options: dict | None = None, available_now: bool = True,
-            processing_time: str | None = None, max_files_per_trigger: int | None = None):
-        """Start the stream; with ``available_now`` wait until the topic is consumed."""
+            processing_time: str | None = None, max_files_per_trigger: int | None = None,
+            table: str | None = MESSAGES):
+        """Start the stream; with ``available_now`` wait until the topic is consumed.
+
+        ``table`` names the record files of one table inside ``source``;
+        ``None`` reads every file there.
+        """
         parts, final = f"{folder}/parts", f"{folder}/final"
-        stream = stream_messages(spark, source, fmt, options,
+        stream = stream_messages(spark, source, fmt, options, table=table,
                                  max_files_per_trigger=max_files_per_trigger).dropDuplicates(RECORD_KEY)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
