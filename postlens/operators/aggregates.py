@@ -7,7 +7,7 @@ shuffle and cannot overload a reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.formatting import percent_text
@@ -47,13 +47,19 @@ def shares(df: DataFrame, key: str | list[str], with_pct: bool = True) -> DataFr
 def shares_within(df: DataFrame, group: list[str], key: str | list[str]) -> DataFrame:
     """``(group..., key..., n, share)``: rows per key over the rows of each group.
 
-    The group totals come from a window over the already aggregated counts,
-    so each window partition holds one group's distinct keys, not its rows.
+    Group totals are summed from the already aggregated counts (one row per
+    group) and joined back on the group columns. The totals table is small
+    enough for adaptive execution to broadcast in the usual case; when it is
+    not, the join is a shuffle join whose skewed partitions adaptive
+    execution splits, so a hot group never lands whole in one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     counts = df.groupBy(*group, *keys).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy(*group))
-    return counts.withColumn("share", F.col("n") / total)
+    renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group)]
+    totals = counts.groupBy(*renamed).agg(F.sum("n").alias("_total"))
+    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)]
+    joined = counts.join(totals, cond)
+    return joined.select(*group, *keys, "n", (F.col("n") / F.col("_total")).alias("share"))
 
 
 def tag_pairs(baskets: DataFrame, items_col: str = "items") -> DataFrame:

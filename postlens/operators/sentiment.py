@@ -74,8 +74,8 @@ def model_from_weight_table(weights: DataFrame, classes: DataFrame) -> Sentiment
     return base
 
 
-def _argmax(z: list[Column]) -> Column:
-    best = F.greatest(*z)
+def _argmax_of(z: list[Column], best: Column) -> Column:
+    """Index of the first of ``z`` equal to ``best``, the lowest index on ties."""
     expr = F.when(z[0] == best, F.lit(0))
     for i in range(1, len(z)):
         expr = expr.when(z[i] == best, F.lit(i))
@@ -99,21 +99,28 @@ def score_sentiment(posts: DataFrame, model: SentimentModel, id_col: str = "id",
     sums = weighted.groupBy("_sid", *keep, "_has").agg(
         *[F.coalesce(F.sum(w), F.lit(0)).alias(f"_s{i}") for i, w in enumerate(WEIGHTS)])
 
-    z = [F.col(f"_s{i}") + F.lit(model.biases[i]) for i in range(N_CLASSES)]
-    top = F.greatest(*z)
-    expz = [F.exp((zi - top) / F.lit(1000.0)) for zi in z]
-    total = expz[0]
-    for e in expz[1:]:
-        total = total + e
+    # staged projections keep each expression small: logits, then their
+    # maximum, then the class and the softmax percentages
+    base = [F.col("_sid"), *[F.col(c) for c in keep], F.col("_has")]
+    logits = sums.select(*base, *[(F.col(f"_s{i}") + F.lit(model.biases[i])).alias(f"_z{i}")
+                                  for i in range(N_CLASSES)])
+    z = [F.col(f"_z{i}") for i in range(N_CLASSES)]
+    with_top = logits.select(*base, *z, F.greatest(*z).alias("_top"))
+    expz = with_top.select(*base, *z, *[F.exp((F.col(f"_z{i}") - F.col("_top")) / F.lit(1000.0)).alias(f"_e{i}")
+                                        for i in range(N_CLASSES)],
+                           _argmax_of([F.col(f"_z{i}") for i in range(N_CLASSES)], F.col("_top")).alias("_best"))
+    total = F.col("_e0")
+    for i in range(1, N_CLASSES):
+        total = total + F.col(f"_e{i}")
+    normed = expz.select(*base, "_best", *[(F.col(f"_e{i}") / total).alias(f"_p{i}") for i in range(N_CLASSES)])
     has = F.col("_has")
-    score = F.when(has, _argmax(z))
     labels = F.array(*[F.lit(x) for x in model.labels])
     out = [F.col("_sid").alias(id_col), *[F.col(c) for c in keep],
-           score.cast("int").alias("score"),
-           F.when(has, F.element_at(labels, _argmax(z) + 1)).alias("label")]
+           F.when(has, F.col("_best")).cast("int").alias("score"),
+           F.when(has, F.element_at(labels, F.col("_best") + 1)).alias("label")]
     for i, name in enumerate(PCT_COLUMNS):
-        out.append(F.when(has, F.floor(expz[i] / total * 100.0 + 0.5)).cast("int").alias(name))
-    return sums.select(*out)
+        out.append(F.when(has, F.floor(F.col(f"_p{i}") * 100.0 + 0.5)).cast("int").alias(name))
+    return normed.select(*out)
 
 
 def label_only(scored: DataFrame) -> DataFrame:
