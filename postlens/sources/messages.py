@@ -28,6 +28,29 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_KEY)
 
 
+# How far behind the newest record time a record may arrive and still be
+# told apart from its copies; the streams' de-duplication state holds only
+# the records of this span.
+COPY_DELAY = "1 hour"
+
+
+def drop_copies(stream: DataFrame, delay: str | None = COPY_DELAY) -> DataFrame:
+    """Drop repeated deliveries of a record from a stream, with bounded state.
+
+    Copies of one record are identical rows, so they share ``arrival_ts``.
+    Keying the de-duplication on the record key plus that time lets Spark
+    evict a key once the watermark (newest record time minus ``delay``)
+    passes it, so the state holds the records of one ``delay`` span instead
+    of every record ever read. A record arriving more than ``delay`` behind
+    the newest one is treated as late and dropped by the de-duplicator.
+    ``delay=None`` keeps every key for the life of the query (exact for any
+    lateness, state grows with the topic).
+    """
+    if delay is None:
+        return stream.dropDuplicates(RECORD_KEY)
+    return stream.withWatermark("arrival_ts", delay).dropDuplicates(RECORD_KEY + ["arrival_ts"])
+
+
 def stream_messages(spark: SparkSession, source: str, fmt: str = "parquet",
                     options: dict | None = None, table: str | None = MESSAGES,
                     max_files_per_trigger: int | None = None) -> DataFrame:

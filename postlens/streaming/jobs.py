@@ -19,7 +19,7 @@ from postlens.plans.common import sentiment_model
 from postlens.schemas import DOCUMENT_SCHEMA, MESSAGE_SCHEMA
 from postlens.session import work_path
 from postlens.sources import sinks
-from postlens.sources.messages import RECORD_KEY, stream_messages
+from postlens.sources.messages import COPY_DELAY, RECORD_KEY, drop_copies, stream_messages
 from postlens.sources.tables import CURRENT, MESSAGES, read_posts
 from postlens.streaming.windowed import WINDOW, WindowedJob, read_final, with_window
 
@@ -35,13 +35,14 @@ def _final_or_empty(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 # ---------------------------------------------------------------- raw records
 
 def read_messages_stream(spark: SparkSession, source: str, folder: str, fmt: str = "parquet",
-                         options: dict | None = None):
+                         options: dict | None = None, copy_delay: str | None = COPY_DELAY):
     """Copy the topic, one row per record, into ``folder/records`` (exactly once).
 
     The file sink's commit log and the checkpointed offsets make a restart
-    resume after the last committed batch without writing a record twice.
+    resume after the last committed batch without writing a record twice;
+    repeated deliveries are dropped with state bounded by ``copy_delay``.
     """
-    stream = stream_messages(spark, source, fmt, options).dropDuplicates(RECORD_KEY)
+    stream = drop_copies(stream_messages(spark, source, fmt, options), copy_delay)
     query = (stream.writeStream.format("parquet")
              .option("path", f"{folder}/records")
              .option("checkpointLocation", f"{folder}/checkpoint")

@@ -1,7 +1,8 @@
 """Windowed aggregates over the live topic that count every record, however late.
 
 A streaming query drops copies of a record (same partition and offset)
-with Spark's own de-duplication state, then hands each micro-batch to
+with Spark's own de-duplication state, bounded by a watermark on the
+record time (see ``drop_copies``), then hands each micro-batch to
 ``foreachBatch``. There the batch is reduced to *partial* aggregates per
 window (counts, or mergeable sketches), written under
 ``parts/window_id=.../batch_id=...`` with dynamic partition overwrite, so a
@@ -9,8 +10,9 @@ replayed batch replaces its own output instead of adding to it. The windows
 the batch touched are then re-finalised from all their parts and written to
 ``final/window_id=...``, again replacing only those windows.
 
-Every record counts whatever its delay, so after the stream has consumed
-the topic the final table equals a batch run over it. Restarting on the
+Every record counts whichever batch it arrives in (up to the copy delay,
+one hour of record time by default), so after the stream has consumed the
+topic the final table equals a batch run over it. Restarting on the
 same checkpoint resumes after the last committed batch and emits no window
 twice.
 """
@@ -23,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.sources.messages import RECORD_KEY, stream_messages
+from postlens.sources.messages import COPY_DELAY, drop_copies, stream_messages
 from postlens.sources.tables import MESSAGES
 
 WINDOW = "15 seconds"
@@ -60,15 +62,15 @@ class WindowedJob:
     def run(self, spark: SparkSession, source: str, folder: str, fmt: str = "parquet",
             options: dict | None = None, available_now: bool = True,
             processing_time: str | None = None, max_files_per_trigger: int | None = None,
-            table: str | None = MESSAGES):
+            table: str | None = MESSAGES, copy_delay: str | None = COPY_DELAY):
         """Start the stream; with ``available_now`` wait until the topic is consumed.
 
         ``table`` names the record files of one table inside ``source``;
         ``None`` reads every file there.
         """
         parts, final = f"{folder}/parts", f"{folder}/final"
-        stream = stream_messages(spark, source, fmt, options, table=table,
-                                 max_files_per_trigger=max_files_per_trigger).dropDuplicates(RECORD_KEY)
+        stream = drop_copies(stream_messages(spark, source, fmt, options, table=table,
+                                             max_files_per_trigger=max_files_per_trigger), copy_delay)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             partial = self.partial(batch).withColumn("batch_id", F.lit(batch_id)).persist()
