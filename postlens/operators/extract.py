@@ -61,6 +61,12 @@ def hashtag_baskets(posts: DataFrame) -> DataFrame:
             .select("id", distinct_sorted("hashtags").alias("items")))
 
 
+def mention_baskets(posts: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
+    """``(id, items)``: each post's distinct mention tokens, sorted by code point."""
+    mentions = F.filter(space_tokens(text_col), lambda t: is_prefixed_token(t, "@"))
+    return posts.select(F.col(id_col).alias("id"), distinct_sorted(mentions).alias("items"))
+
+
 def explode_distinct_tags(posts: DataFrame, keep: list[str]) -> DataFrame:
     """One row per post and distinct entity tag, carrying ``keep`` columns."""
     return posts.select(*keep, F.explode(F.array_distinct("hashtags")).alias("hashtag"))

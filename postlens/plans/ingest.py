@@ -161,6 +161,21 @@ FROM arch_first
 WHERE id NOT IN (SELECT _id FROM posts_archive WHERE _id IS NOT NULL)
 """
 
+LIVE_DUPLICATE_RATE_PER_WINDOW_SQL = "WITH " + LIVE_SQL + """,
+recs_w AS (
+  SELECT time_bucket(INTERVAL '15 seconds', arrival_ts) AS window_start, count(*) AS records
+  FROM live GROUP BY 1
+),
+firsts AS (
+  SELECT time_bucket(INTERVAL '15 seconds', min(arrival_ts)) AS window_start FROM live GROUP BY id
+),
+first_w AS (SELECT window_start, count(*) AS first_seen FROM firsts GROUP BY 1)
+SELECT r.window_start, r.window_start + INTERVAL '15 seconds' AS window_end, r.records,
+       r.records - coalesce(f.first_seen, 0) AS repeats,
+       (r.records - coalesce(f.first_seen, 0)) / r.records AS repeat_share
+FROM recs_w r LEFT JOIN first_w f USING (window_start)
+"""
+
 ARCHIVE_HASHTAG_COUNTS_PER_HOUR_SQL = "WITH " + ARCHIVE_SQL + """
 SELECT CAST(split_part(file_path, '/', 4) AS INTEGER) AS hour, hashtag, count(*) AS n
 FROM (SELECT DISTINCT id, file_path, unnest(hashtags) AS hashtag FROM arch_first)
@@ -202,6 +217,30 @@ def duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+def live_duplicate_rate_per_window(spark: SparkSession, data_dir: str,
+                                   length: str = "15 seconds") -> DataFrame:
+    """Per window of record time: live posts, how many repeat an id seen before, and their share.
+
+    A record repeats when an earlier record (by arrival time, partition and
+    offset) carries the same post id. An id's first record lies in the
+    window of its earliest arrival time, so the repeats of a window are its
+    records minus the ids first seen there. Both counts are aggregates with
+    map-side combining (per window, and per id for the first arrival), and
+    the two per-window tables are joined: no per-id ordering is needed, and
+    an id repeated in a third of all records is combined inside each task.
+    """
+    posts = _distinct_live_posts(spark, data_dir).select("id", "arrival_ts")
+    records = (posts.groupBy(F.window("arrival_ts", length).alias("w"))
+               .agg(F.count(F.lit(1)).alias("records")))
+    firsts = posts.groupBy("id").agg(F.min("arrival_ts").alias("first_ts"))
+    first_seen = (firsts.groupBy(F.window("first_ts", length).alias("w"))
+                  .agg(F.count(F.lit(1)).alias("first_seen")))
+    joined = records.join(first_seen, "w", "left")
+    repeats = F.col("records") - F.coalesce(F.col("first_seen"), F.lit(0))
+    return joined.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "records", repeats.alias("repeats"), (repeats / F.col("records")).alias("repeat_share"))
+
+
 def english_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records yielding a live post whose language is exactly ``en``."""
     parsed = normalize.parse_live(distinct_records(read_messages(spark, data_dir))).where("is_post")

@@ -222,6 +222,25 @@ SELECT * FROM ranked WHERE rank <= 10
 """
 
 
+TOP_LOCATIONS_BY_HASHTAG_SQL = "WITH " + POSTS_SQL + """,
+tags AS (SELECT DISTINCT id, location, unnest(hashtags) AS hashtag FROM posts),
+counts AS (SELECT hashtag, location, count(*) AS n FROM tags GROUP BY hashtag, location),
+ranked AS (
+  SELECT hashtag, CAST(row_number() OVER (PARTITION BY hashtag ORDER BY n DESC, location) AS INTEGER) AS rank,
+         location, n
+  FROM counts
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+MENTION_PAIRS_SQL = SPACE_TOKENS_SQL + """,
+mentions AS (SELECT DISTINCT id, tok FROM tokens WHERE starts_with(tok, '@') AND length(tok) > 1)
+SELECT a.tok AS mention_a, b.tok AS mention_b, count(*) AS n
+FROM mentions a JOIN mentions b ON a.id = b.id AND a.tok < b.tok
+GROUP BY a.tok, b.tok
+"""
+
+
 def top_retweeted(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` engaged posts with the most retweets of their original."""
     posts = filters.filter_engaged(_posts(spark, data_dir, "id", "hashtags", "retweet_count"))
@@ -246,6 +265,32 @@ def top_retweeted_by_hashtag(spark: SparkSession, data_dir: str, k: int = 10) ->
     return ranked.select("hashtag", "rank", "id", "retweet_count")
 
 
+def top_locations_by_hashtag(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every tag, the ``k`` author locations with the most posts carrying it.
+
+    The location section of the hashtag page for every tag at once, cut to a
+    top list. Counts per (tag, location) combine map-side; the per-tag
+    ranking runs in two rounds over hash slices, so a tag carried by a third
+    of all posts is still ranked by many tasks.
+    """
+    posts = _posts(spark, data_dir, "id", "hashtags", "location")
+    counts = (extract.explode_distinct_tags(posts, ["location"])
+              .groupBy("hashtag", "location").agg(F.count(F.lit(1)).alias("n")))
+    ranked = rankings.top_k_per_group(counts, ["hashtag"], k, "n", "location")
+    return ranked.select("hashtag", "rank", "location", "n")
+
+
+def mention_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts mentioning each pair of accounts together, ``mention_a < mention_b``.
+
+    Each post's distinct mention tokens are gathered inside its own row (no
+    shuffle by post), paired there, and the pair counts combine map-side.
+    """
+    baskets = extract.mention_baskets(_posts(spark, data_dir, "id", "text"))
+    pairs = aggregates.tag_pairs(baskets)
+    return pairs.select(F.col("tag_a").alias("mention_a"), F.col("tag_b").alias("mention_b"), "n")
+
+
 # ---------------------------------------------------------------- documents
 
 FROM_DOCUMENTS_SQL = """

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from postlens.functions.formatting import percent_text
 from postlens.operators import aggregates, dedup, extract, filters, training
 from postlens.operators.sentiment import model_from_weight_table, score_sentiment
+from postlens.plans import ingest
 from postlens.plans.common import both_periods, sentiment_model, stored_posts
 from postlens.session import work_path
+from postlens.sources.archive import path_hour, read_archive_lines
 from postlens.sources.tables import CLASSES, LABELS, read_table
 
 # Scored current posts in DuckDB SQL: last sentence, lexicon sums, biases,
@@ -319,6 +321,37 @@ SELECT hashtag, period, label, n, n / sum(n) OVER (PARTITION BY hashtag, period)
 """
 
 
+# Archived posts (first line per id) with their hour, scored by the same statements.
+ARCHIVE_SCORED_SQL = ingest.ARCHIVE_SQL + "," + SCORED_SQL.replace('''posts AS (
+  SELECT _id AS id,
+         coalesce(text, '') AS text,
+         list_filter(string_split(coalesce(hashtag, ''), '#'), lambda t: t <> '') AS hashtags,
+         coalesce("user".location, '') AS location
+  FROM posts_current
+  WHERE "user" IS NOT NULL AND "user"._id IS NOT NULL
+)''', '''posts AS (
+  SELECT id, text, CAST(split_part(file_path, '/', 4) AS INTEGER) AS hour FROM arch_first
+)''')
+
+HOURLY_SENTIMENT_ARCHIVE_SQL = "WITH " + ARCHIVE_SCORED_SQL + """,
+counts AS (SELECT hour, label, count(*) AS n FROM scored_posts GROUP BY hour, label)
+SELECT hour, label, n, n / sum(n) OVER (PARTITION BY hour) AS share FROM counts
+"""
+
+
+def hourly_sentiment_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment shares in every hour of the archived day, read from the archive files.
+
+    Each archived post counts once, from its first line (by file path and
+    line number); its hour is the hour folder of that file. Posts are scored
+    in one pass and the shares are taken within each hour.
+    """
+    posts = ingest.first_archive_posts(read_archive_lines(spark, data_dir))
+    hourly = posts.select("id", "text", path_hour("file_path").alias("hour"))
+    scored = score_sentiment(hourly, sentiment_model(spark, data_dir), keep=["hour"])
+    return aggregates.shares_within(scored, ["hour"], "label").select("hour", "label", "n", "share")
+
+
 def sentiment_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a weight table from the human labels and write it.
 

@@ -15,6 +15,8 @@ CASES = [
     ("archive_load", ingest.archive_load, ingest.ARCHIVE_LOAD_SQL),
     ("archive_hashtag_counts_per_hour", ingest.archive_hashtag_counts_per_hour,
      ingest.ARCHIVE_HASHTAG_COUNTS_PER_HOUR_SQL),
+    ("live_duplicate_rate_per_window", ingest.live_duplicate_rate_per_window,
+     ingest.LIVE_DUPLICATE_RATE_PER_WINDOW_SQL),
 ]
 
 

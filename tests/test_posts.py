@@ -22,6 +22,8 @@ CASES = [
     ("from_documents", posts.from_documents, posts.FROM_DOCUMENTS_SQL),
     ("hashtag_counts_by_period", posts.hashtag_counts_by_period, posts.HASHTAG_COUNTS_BY_PERIOD_SQL),
     ("mention_counts_by_period", posts.mention_counts_by_period, posts.MENTION_COUNTS_BY_PERIOD_SQL),
+    ("top_locations_by_hashtag", posts.top_locations_by_hashtag, posts.TOP_LOCATIONS_BY_HASHTAG_SQL),
+    ("mention_pairs", posts.mention_pairs, posts.MENTION_PAIRS_SQL),
 ]
 
 

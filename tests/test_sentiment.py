@@ -18,6 +18,7 @@ CASES = [
     ("compare_trends_by_hashtag", sentiment.compare_trends_by_hashtag,
      sentiment.COMPARE_TRENDS_BY_HASHTAG_SQL),
     ("sentiment_confusion", sentiment.sentiment_confusion, sentiment.SENTIMENT_CONFUSION_SQL),
+    ("hourly_sentiment_archive", sentiment.hourly_sentiment_archive, sentiment.HOURLY_SENTIMENT_ARCHIVE_SQL),
 ]
 
 
