@@ -38,24 +38,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting one only when none is set.
 
     On a cluster ``spark.checkpoint.dir`` must name a shared file system
-    folder. Only a local-mode session without the setting gets a fresh
-    folder of its own.
+    folder; Spark then checkpoints under it by itself. The setting is fixed
+    once the session runs, so a folder chosen later is handed to the
+    context with ``setCheckpointDir``. Only a local-mode session with
+    neither gets a fresh folder of its own.
     """
     sc = spark.sparkContext
     base = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
-    if not base:
-        current = sc.getCheckpointDir()
-        if current:
-            base = current
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_KEY} is not set; a cluster needs a shared checkpoint folder")
-        base = tempfile.mkdtemp(prefix="postlens-ckpt-")
-        spark.conf.set(CHECKPOINT_KEY, base)
     if not sc.getCheckpointDir():
+        if not base:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    f"{CHECKPOINT_KEY} is not set; a cluster needs a shared checkpoint folder")
+            base = tempfile.mkdtemp(prefix="postlens-ckpt-")
         sc.setCheckpointDir(base)
-    return base
+    return base or sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, name: str) -> str:
