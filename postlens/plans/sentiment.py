@@ -1,8 +1,8 @@
 """Sentiment jobs: scoring, shares by tag, location and period, the hashtag report.
 
 Posts are scored once per job; where a job needs several aggregates of the
-scores (the hashtag report), they read the same scoring shuffle, which
-Spark reuses instead of scoring again.
+scores (the hashtag report), they are grouping sets of one aggregate over
+the scored posts, so the posts are scored and shuffled once.
 """
 
 from __future__ import annotations
@@ -200,22 +200,22 @@ def hashtag_report(spark: SparkSession, data_dir: str, tag: str | None = None) -
     """The hashtag page as one frame ``(section, key, n, share, value)``.
 
     Sections: ``texts`` (label per distinct text), ``sentiments`` and
-    ``locations`` (shares as percentage text). Matched posts are scored once;
-    the three aggregates read that one scoring shuffle.
+    ``locations`` (shares as percentage text). Matched posts are scored once
+    and the three sections are grouping sets of one aggregate.
     """
     scored = _matched_scored(spark, data_dir, tag, ["text", "location"])
-    by_text = scored.groupBy("text", "label").agg(F.count(F.lit(1)).alias("n"))
-    by_label = scored.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    by_location = scored.groupBy("location").agg(F.count(F.lit(1)).alias("n"))
-    total = by_label.select(F.sum("n")).scalar()
-    texts = by_text.select(F.lit("texts").alias("section"), F.col("text").alias("key"), "n",
-                           (F.col("n") / total).alias("share"), F.col("label").alias("value"))
-    labels = by_label.select(F.lit("sentiments").alias("section"), F.col("label").alias("key"), "n",
-                             (F.col("n") / total).alias("share"))
-    places = by_location.select(F.lit("locations").alias("section"), F.col("location").alias("key"), "n",
-                                (F.col("n") / total).alias("share"))
-    shaped = [df.withColumn("value", percent_text("share")) for df in (labels, places)]
-    return texts.unionByName(shaped[0]).unionByName(shaped[1])
+    # one aggregate with three grouping sets: a single pass over the scored
+    # posts and a single shuffle feed all three sections
+    sets = (scored.groupingSets([["text", "label"], ["label"], ["location"]], "text", "label", "location")
+            .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_set")))
+    # grouping ids over (text, label, location): a set bit marks a rolled-up column
+    by_text, by_label = F.col("_set") == F.lit(0b001), F.col("_set") == F.lit(0b101)
+    total = sets.where(by_label).select(F.sum("n")).scalar()
+    share = F.col("n") / total
+    section = F.when(by_text, F.lit("texts")).when(by_label, F.lit("sentiments")).otherwise(F.lit("locations"))
+    key = F.when(by_text, F.col("text")).when(by_label, F.col("label")).otherwise(F.col("location"))
+    value = F.when(by_text, F.col("label")).otherwise(percent_text(share))
+    return sets.select(section.alias("section"), key.alias("key"), "n", share.alias("share"), value.alias("value"))
 
 
 def compare_trends(spark: SparkSession, data_dir: str, tag: str | None = None) -> DataFrame:
