@@ -28,23 +28,26 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_KEY)
 
 
-# How far behind the newest record time a record may arrive and still be
-# told apart from its copies; the streams' de-duplication state holds only
-# the records of this span.
-COPY_DELAY = "1 hour"
+# Default copy delay of the streams: None keeps every record key, so a
+# record counts however late it arrives.
+COPY_DELAY = None
 
 
 def drop_copies(stream: DataFrame, delay: str | None = COPY_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a record from a stream, with bounded state.
-
-    Copies of one record are identical rows, so they share ``arrival_ts``.
-    Keying the de-duplication on the record key plus that time lets Spark
-    evict a key once the watermark (newest record time minus ``delay``)
-    passes it, so the state holds the records of one ``delay`` span instead
-    of every record ever read. A record arriving more than ``delay`` behind
-    the newest one is treated as late and dropped by the de-duplicator.
-    ``delay=None`` keeps every key for the life of the query (exact for any
-    lateness, state grows with the topic).
+    """Drop repeated deliveries of a record (same partition and offset) from a stream.
+
+    By default every record key stays in the de-duplication state for the
+    life of the query, so a copy is recognised however late it comes and
+    every record counts once. The state grows by one small key per record;
+    sessions from ``build_session`` keep it in RocksDB on the executors'
+    disks with incremental checkpoints, not on the heap.
+
+    With a ``delay`` such as ``"1 hour"`` the state is bounded instead:
+    copies of a record are identical rows sharing ``arrival_ts``, so keying
+    on the record key plus that time lets Spark evict keys once the
+    watermark (newest record time minus ``delay``) passes them. Records
+    arriving more than ``delay`` behind the newest one are then dropped as
+    late, so only use it where such lateness cannot occur or may be lost.
     """
     if delay is None:
         return stream.dropDuplicates(RECORD_KEY)

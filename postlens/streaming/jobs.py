@@ -40,7 +40,7 @@ def read_messages_stream(spark: SparkSession, source: str, folder: str, fmt: str
 
     The file sink's commit log and the checkpointed offsets make a restart
     resume after the last committed batch without writing a record twice;
-    repeated deliveries are dropped with state bounded by ``copy_delay``.
+    repeated deliveries are dropped (see ``drop_copies`` for ``copy_delay``).
     """
     stream = drop_copies(stream_messages(spark, source, fmt, options), copy_delay)
     query = (stream.writeStream.format("parquet")
@@ -103,7 +103,7 @@ def trending_job(source: str = "value", length: str = WINDOW, slide: str | None
             ranked = ranked.withColumn("message", trend_message(F.col("hashtag"), F.col("n")))
         return ranked
 
-    return WindowedJob("trending", partial, finalize)
+    return WindowedJob("trending", partial, finalize, final_per_window=messages)
 
 
 TRENDING_SCHEMA = "window_start timestamp, window_end timestamp, rank int, hashtag string, n bigint"

@@ -1,18 +1,23 @@
 """Windowed aggregates over the live topic that count every record, however late.
 
 A streaming query drops copies of a record (same partition and offset)
-with Spark's own de-duplication state, bounded by a watermark on the
-record time (see ``drop_copies``), then hands each micro-batch to
+with Spark's own de-duplication state (see ``drop_copies``), then hands
+each micro-batch to
 ``foreachBatch``. There the batch is reduced to *partial* aggregates per
 window (counts, or mergeable sketches), written under
-``parts/window_id=.../batch_id=...`` with dynamic partition overwrite, so a
-replayed batch replaces its own output instead of adding to it. The windows
+``parts/hour_id=.../batch_id=...`` with dynamic partition overwrite, so a
+replayed batch replaces its own output instead of adding to it. The hours
 the batch touched are then re-finalised from all their parts and written to
-``final/window_id=...``, again replacing only those windows.
+``final/hour_id=...`` (or ``final/window_id=...`` for jobs whose output is
+read a window at a time), again replacing only those folders.
 
-Every record counts whichever batch it arrives in (up to the copy delay,
-one hour of record time by default), so after the stream has consumed the
-topic the final table equals a batch run over it. Restarting on the
+Filing the parts by hour rather than by window keeps a backfill batch, which
+touches thousands of 15-second windows, from committing thousands of
+folders; the rows are still spread over tasks by window, so a busy hour is
+written by many tasks.
+
+Every record counts whatever its delay, so after the stream has consumed
+the topic the final table equals a batch run over it. Restarting on the
 same checkpoint resumes after the last committed batch and emits no window
 twice.
 """
@@ -30,6 +35,15 @@ from postlens.sources.tables import MESSAGES
 
 WINDOW = "15 seconds"
 
+# Parts and final rows are filed by the hour (epoch seconds) their window starts in.
+SPAN_SECONDS = 3600
+
+
+def span_id(window_id) -> F.Column:
+    """Start of the hour holding a window start given in epoch seconds."""
+    c = F.col(window_id) if isinstance(window_id, str) else window_id
+    return c - F.pmod(c, F.lit(SPAN_SECONDS))
+
 
 def with_window(df: DataFrame, length: str = WINDOW, slide: str | None = None,
                 time_col: str = "arrival_ts") -> DataFrame:
@@ -58,6 +72,7 @@ class WindowedJob:
     name: str
     partial: Callable[[DataFrame], DataFrame]
     finalize: Callable[[DataFrame], DataFrame]
+    final_per_window: bool = False
 
     def run(self, spark: SparkSession, source: str, folder: str, fmt: str = "parquet",
             options: dict | None = None, available_now: bool = True,
@@ -73,20 +88,24 @@ class WindowedJob:
                                              max_files_per_trigger=max_files_per_trigger), copy_delay)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            partial = self.partial(batch).withColumn("batch_id", F.lit(batch_id)).persist()
+            partial = (self.partial(batch).withColumn("hour_id", span_id("window_id"))
+                       .withColumn("batch_id", F.lit(batch_id)).persist())
             try:
-                touched = [r["window_id"] for r in partial.select("window_id").distinct().collect()]
+                touched = [r["hour_id"] for r in partial.select("hour_id").distinct().collect()]
                 if not touched:
                     return
-                # one file per touched window: cluster the partial rows by window first
                 (partial.repartition("window_id").write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("window_id", "batch_id").parquet(parts))
+                 .partitionBy("hour_id", "batch_id").parquet(parts))
             finally:
                 partial.unpersist()
-            merged = self.finalize(spark.read.parquet(parts).where(F.col("window_id").isin(touched)))
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("window_id").parquet(final))
+            merged = self.finalize(spark.read.parquet(parts).where(F.col("hour_id").isin(touched)))
+            folder_key = "window_id" if self.final_per_window else "hour_id"
+            if not self.final_per_window:
+                merged = merged.withColumn("hour_id", span_id("window_id"))
+            (merged.repartition("window_id").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy(folder_key).parquet(final))
 
         writer = (stream.writeStream.foreachBatch(write_batch)
                   .option("checkpointLocation", f"{folder}/checkpoint")

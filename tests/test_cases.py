@@ -243,3 +243,25 @@ def test_per_trigger_batches_are_independent(spark, tmp_out):
     rows = spark.read.parquet(os.path.join(folder, "final")).orderBy("batch_id", "rank").collect()
     lines = [(r["batch_id"], f" {r['hashtag']} ({r['n']})") for r in rows]
     assert lines == [(0, " #a (2)"), (0, " #b (1)"), (1, " #a (1)")]
+
+
+def test_trend_messages_one_folder_per_window(spark, tmp_out):
+    """Messages land in one folder per window; a late record rewrites its window's folder."""
+    topic = os.path.join(tmp_out, "topic")
+    folder = os.path.join(tmp_out, "job")
+    t0 = datetime.datetime(2026, 3, 2, 18, 0, 1)
+    t1 = t0 + datetime.timedelta(seconds=15)
+    job = jobs.trending_job("value", messages=True)
+    _write_records(spark, topic, [(0, 0, t0, "#a #b #a"), (0, 1, t1, "#b")], "part1")
+    job.run(spark, topic, folder, options={"recursiveFileLookup": "true"}, table=None)
+    final = os.path.join(folder, "final")
+    windows = sorted(n for n in os.listdir(final) if n.startswith("window_id="))
+    assert len(windows) == 2
+    # a record of the first window arrives late, in a later micro-batch
+    _write_records(spark, topic, [(1, 0, t0, "#b #b")], "part2")
+    job.run(spark, topic, folder, options={"recursiveFileLookup": "true"}, table=None)
+    assert sorted(n for n in os.listdir(final) if n.startswith("window_id=")) == windows
+    first = spark.read.parquet(os.path.join(final, windows[0])).orderBy("rank").collect()
+    assert [r["message"] for r in first] == [" #b (3)", " #a (2)"]
+    second = spark.read.parquet(os.path.join(final, windows[1])).collect()
+    assert [r["message"] for r in second] == [" #b (1)"]
