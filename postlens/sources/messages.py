@@ -24,7 +24,7 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per record key; copies of one record are identical by contract."""
+    """One row per record key; copies of one record are identical rows."""
     return messages.dropDuplicates(RECORD_KEY)
 
 
