@@ -22,6 +22,22 @@ def new_documents(candidates: DataFrame, existing_ids: DataFrame, id_col: str =
     return candidates.join(existing_ids.select(F.col("_id").alias(id_col)), id_col, "left_anti")
 
 
+def ids_in_range_of(existing_ids: DataFrame, candidates: DataFrame, id_col: str = "_id") -> DataFrame:
+    """Stored ids limited to the id range of the candidates, for the anti-join.
+
+    Post ids grow with time, so the ids of a micro-batch of new posts span a
+    narrow, recent range. The range goes into the scan as literal bounds,
+    which Parquet row-group statistics use to skip every older file: a batch
+    reads the recent ids, not the whole collection. Ids outside the range
+    cannot match, so the anti-join's result is unchanged. Only the two bounds
+    reach the driver.
+    """
+    lo, hi = candidates.agg(F.min(id_col), F.max(id_col)).first()
+    if lo is None:
+        return existing_ids.limit(0)
+    return existing_ids.where(F.col("_id").between(F.lit(lo), F.lit(hi)))
+
+
 def merge_absent(existing: DataFrame, candidates: DataFrame, id_col: str = "_id") -> DataFrame:
     """The collection after inserting candidates whose id it lacks.
 

@@ -335,10 +335,13 @@ def ingest_batch(batch: DataFrame, stored: DataFrame, target: str) -> None:
     spark = batch.sparkSession
     posts = normalize.filter_language(normalize.live_posts(batch.dropDuplicates(RECORD_KEY)))
     firsts = dedup.first_per_key(posts, "id", [F.col("arrival_ts"), F.col("msg_partition"), F.col("msg_offset")])
-    docs = normalize.to_documents(firsts.withColumn("lang", F.lit("en")))
-    appended = sinks.read_documents_or_empty(spark, target)
-    known = sinks.ids_of(stored).unionByName(sinks.ids_of(appended))
-    fresh = dedup.new_documents(docs, known).checkpoint()
+    docs = normalize.to_documents(firsts.withColumn("lang", F.lit("en"))).persist()
+    try:
+        appended = sinks.read_documents_or_empty(spark, target)
+        known = dedup.ids_in_range_of(sinks.ids_of(stored).unionByName(sinks.ids_of(appended)), docs)
+        fresh = dedup.new_documents(docs, known).checkpoint()
+    finally:
+        docs.unpersist()
     sinks.append_documents(fresh, target)
 
 

@@ -265,3 +265,19 @@ def test_trend_messages_one_folder_per_window(spark, tmp_out):
     assert [r["message"] for r in first] == [" #b (3)", " #a (2)"]
     second = spark.read.parquet(os.path.join(final, windows[1])).collect()
     assert [r["message"] for r in second] == [" #b (1)"]
+
+
+def test_ids_in_range_keeps_anti_join_result(spark, sf_dir):
+    from postlens.plans import ingest
+    from postlens.sources import sinks
+    from postlens.sources.tables import CURRENT, read_posts
+
+    stored = sinks.ids_of(read_posts(spark, sf_dir, CURRENT))
+    docs = ingest._first_english_documents(spark, ingest.read_messages(spark, sf_dir))
+    ranged = dedup.ids_in_range_of(stored, docs)
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(_id" in plan and "LessThanOrEqual(_id" in plan
+    full = {r["_id"] for r in dedup.new_documents(docs, stored).select("_id").collect()}
+    part = {r["_id"] for r in dedup.new_documents(docs, ranged).select("_id").collect()}
+    assert full == part and full
+    assert dedup.ids_in_range_of(stored, docs.limit(0)).count() == 0
