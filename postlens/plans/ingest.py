@@ -259,7 +259,12 @@ def publish_english_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return english
 
 
-def _first_english_documents(spark: SparkSession, records: DataFrame) -> DataFrame:
+def first_english_documents(records: DataFrame) -> DataFrame:
+    """Documents of English live posts, the first record per id winning.
+
+    Copies of a record count once; per id the first record by (arrival
+    time, partition, offset) wins, later ones (edited or not) are ignored.
+    """
     posts = normalize.filter_language(normalize.live_posts(distinct_records(records)))
     firsts = dedup.first_per_key(posts, "id", [F.col("arrival_ts"), F.col("msg_partition"),
                                                F.col("msg_offset")])
@@ -269,7 +274,7 @@ def _first_english_documents(spark: SparkSession, records: DataFrame) -> DataFra
 def append_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current collection after inserting English live posts with absent ids."""
     existing = read_posts(spark, data_dir, CURRENT)
-    candidates = _first_english_documents(spark, read_messages(spark, data_dir))
+    candidates = first_english_documents(read_messages(spark, data_dir))
     return dedup.merge_absent(existing, candidates)
 
 

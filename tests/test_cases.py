@@ -273,7 +273,7 @@ def test_ids_in_range_keeps_anti_join_result(spark, sf_dir):
     from postlens.sources.tables import CURRENT, read_posts
 
     stored = sinks.ids_of(read_posts(spark, sf_dir, CURRENT))
-    docs = ingest._first_english_documents(spark, ingest.read_messages(spark, sf_dir))
+    docs = ingest.first_english_documents(ingest.read_messages(spark, sf_dir))
     ranged = dedup.ids_in_range_of(stored, docs)
     plan = ranged._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(_id" in plan and "LessThanOrEqual(_id" in plan

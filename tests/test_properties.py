@@ -34,7 +34,7 @@ def test_shares_sum_to_one(spark, sf_dir, job, group):
 
 def test_append_is_idempotent(spark, sf_dir):
     existing = read_posts(spark, sf_dir, CURRENT)
-    candidates = ingest._first_english_documents(spark, ingest.read_messages(spark, sf_dir))
+    candidates = ingest.first_english_documents(ingest.read_messages(spark, sf_dir))
     once = dedup.merge_absent(existing, candidates)
     twice = dedup.merge_absent(once, candidates)
     assert _rows(once) == _rows(twice)
@@ -69,7 +69,7 @@ def test_partitioning_changes_nothing(spark, sf_dir, job):
 
 
 def test_first_write_wins_ignores_row_order(spark, sf_dir):
-    docs = ingest._first_english_documents(spark, ingest.read_messages(spark, sf_dir))
-    shuffled = ingest._first_english_documents(
-        spark, ingest.read_messages(spark, sf_dir).repartition(7, F.rand(seed=3)))
+    docs = ingest.first_english_documents(ingest.read_messages(spark, sf_dir))
+    shuffled = ingest.first_english_documents(
+        ingest.read_messages(spark, sf_dir).repartition(7, F.rand(seed=3)))
     assert _rows(docs) == _rows(shuffled)
