@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.schemas import DOCUMENT_SCHEMA
 from postlens.session import table_path
 
 CURRENT = "posts_current"
@@ -31,11 +32,13 @@ def read_posts(spark: SparkSession, data_dir: str, collection: str = CURRENT,
 
     ``fmt`` and ``options`` let the same call read the collection from a
     document-store connector (``format("mongodb")`` with its options) where
-    one is installed; by default the collection is a Parquet table.
+    one is installed; by default the collection is a Parquet table. A
+    connector read is given the document schema, so no sampling pass runs
+    to infer one and every job sees the same columns.
     """
     if fmt == "parquet":
         return read_table(spark, data_dir, collection)
-    reader = spark.read.format(fmt)
+    reader = spark.read.schema(DOCUMENT_SCHEMA).format(fmt)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
