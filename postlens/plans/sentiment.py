@@ -151,6 +151,11 @@ counts AS (SELECT location, label, count(*) AS n FROM scored_posts GROUP BY loca
 SELECT location, label, n, n / sum(n) OVER (PARTITION BY location) AS share FROM counts
 """
 
+HASHTAG_SENTIMENT_BY_LOCATION_SQL = "WITH " + SCORED_SQL + TOP_TAG_SQL + """,
+counts AS (SELECT location, label, count(*) AS n FROM matched GROUP BY location, label)
+SELECT location, label, n, n / sum(n) OVER (PARTITION BY location) AS share FROM counts
+"""
+
 SENTIMENT_CONFUSION_SQL = "WITH " + SCORED_SQL + """,
 labels AS (SELECT DISTINCT * FROM post_labels WHERE label IS NOT NULL)
 SELECT l.label, s.score, count(*) AS n
@@ -262,6 +267,18 @@ def sentiment_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.shares_within(scored, ["location"], "label").select("location", "label", "n", "share")
 
 
+def hashtag_sentiment_by_location(spark: SparkSession, data_dir: str, tag: str | None = None) -> DataFrame:
+    """Sentiment shares within each author location among the posts of one tag.
+
+    Joins the hashtag page's two sections: where the tag's posts come from
+    and how each place feels about it. The tag defaults to the one carried
+    by the most posts; matched posts are scored once and the shares are
+    taken within each location.
+    """
+    scored = _matched_scored(spark, data_dir, tag, ["location"])
+    return aggregates.shares_within(scored, ["location"], "label").select("location", "label", "n", "share")
+
+
 def human_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Human label rows: identical rows once, skipped (null) labels dropped."""
     return read_table(spark, data_dir, LABELS).where(F.col("label").isNotNull()).dropDuplicates()

@@ -36,6 +36,7 @@ READ_ONLY_JOBS = {
     "sentiment_by_location": sentiment.sentiment_by_location,
     "sentiment_confusion": sentiment.sentiment_confusion,
     "hourly_sentiment_archive": sentiment.hourly_sentiment_archive,
+    "hashtag_sentiment_by_location": sentiment.hashtag_sentiment_by_location,
     "itemsets_fpgrowth": itemsets.itemsets_fpgrowth,
     "itemsets_apriori": itemsets.itemsets_apriori,
     "itemsets_maximal": itemsets.itemsets_maximal,

@@ -24,6 +24,7 @@ def _rows(df):
     (sentiment.sentiment_by_location, ["location"]),
     (sentiment.compare_trends_by_hashtag, ["hashtag", "period"]),
     (sentiment.hourly_sentiment_archive, ["hour"]),
+    (sentiment.hashtag_sentiment_by_location, ["location"]),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_shares_sum_to_one(spark, sf_dir, job, group):
     sums = defaultdict(float)

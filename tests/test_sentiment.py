@@ -19,6 +19,8 @@ CASES = [
      sentiment.COMPARE_TRENDS_BY_HASHTAG_SQL),
     ("sentiment_confusion", sentiment.sentiment_confusion, sentiment.SENTIMENT_CONFUSION_SQL),
     ("hourly_sentiment_archive", sentiment.hourly_sentiment_archive, sentiment.HOURLY_SENTIMENT_ARCHIVE_SQL),
+    ("hashtag_sentiment_by_location", sentiment.hashtag_sentiment_by_location,
+     sentiment.HASHTAG_SENTIMENT_BY_LOCATION_SQL),
 ]
 
 
