@@ -281,3 +281,20 @@ def test_ids_in_range_keeps_anti_join_result(spark, sf_dir):
     part = {r["_id"] for r in dedup.new_documents(docs, ranged).select("_id").collect()}
     assert full == part and full
     assert dedup.ids_in_range_of(stored, docs.limit(0)).count() == 0
+
+
+def test_bounded_copy_state(spark, tmp_out):
+    """With a copy delay, copies within it count once; records later than it are dropped."""
+    topic = os.path.join(tmp_out, "topic")
+    folder = os.path.join(tmp_out, "job")
+    t0 = datetime.datetime(2026, 3, 2, 18, 0, 1)
+    later = t0 + datetime.timedelta(hours=3)
+    job = jobs.message_counts_job()
+    opts = {"recursiveFileLookup": "true"}
+    _write_records(spark, topic, [(0, 0, t0, "a"), (0, 1, later, "b")], "part1")
+    job.run(spark, topic, folder, options=opts, table=None, copy_delay="1 hour")
+    # a copy of the newest record, and a new record two hours behind it
+    _write_records(spark, topic, [(0, 1, later, "b"), (0, 2, t0 + datetime.timedelta(hours=1), "c")], "part2")
+    job.run(spark, topic, folder, options=opts, table=None, copy_delay="1 hour")
+    got = {r["window_start"]: r["n"] for r in jobs.read_final(spark, folder).collect()}
+    assert got == {datetime.datetime(2026, 3, 2, 18, 0, 0): 1, datetime.datetime(2026, 3, 2, 21, 0, 0): 1}
