@@ -11,6 +11,8 @@ by the vocabulary size, lives on the driver, as MLlib keeps it there.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
@@ -50,15 +52,12 @@ def train_weight_table(rows: DataFrame, reg_param: float = 0.001, max_iter: int
     intercept = model.interceptVector.toArray()
     n_fit = coef.shape[0]
     vocab = vec_model.vocabulary
-
-    def milli(x: float) -> int:
-        return int(round(float(x) * 1000))
-
-    token_rows = []
-    for j, token in enumerate(vocab):
-        ws = [milli(coef[c][j]) if c < n_fit else 0 for c in range(N_CLASSES)]
-        token_rows.append((token, *ws))
-    biases = [milli(intercept[c]) if c < n_fit else ABSENT_CLASS_BIAS for c in range(N_CLASSES)]
-    token_rows.append(("", *biases))
+    # classes no training row carries are missing from the fit: weight 0, bias never chosen
+    weights = np.zeros((len(vocab), N_CLASSES), dtype=np.int64)
+    weights[:, :n_fit] = np.rint(coef.T * 1000).astype(np.int64)
+    biases = np.full(N_CLASSES, ABSENT_CLASS_BIAS, dtype=np.int64)
+    biases[:n_fit] = np.rint(intercept * 1000).astype(np.int64)
+    table = pd.DataFrame(np.vstack([weights, biases[None, :]]).astype(np.int32), columns=WEIGHTS)
+    table.insert(0, "token", list(vocab) + [""])
     schema = "token string, " + ", ".join(f"{w} int" for w in WEIGHTS)
-    return spark.createDataFrame(token_rows, schema)
+    return spark.createDataFrame(table, schema)
