@@ -24,8 +24,15 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per record key; copies of one record are identical rows."""
-    return messages.dropDuplicates(RECORD_KEY)
+    """One row per record key.
+
+    Copies of one record are identical rows, so a whole-row distinct keeps
+    exactly one per key. It plans as a hash aggregate with a map-side
+    combine; de-duplicating on the key alone would have to pick the other
+    columns with ``first()``, whose string buffers force a sort-based
+    aggregate over the whole topic.
+    """
+    return messages.distinct()
 
 
 # Default copy delay of the streams: None keeps every record key, so a
