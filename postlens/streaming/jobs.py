@@ -19,7 +19,7 @@ from postlens.plans.common import sentiment_model
 from postlens.schemas import DOCUMENT_SCHEMA, MESSAGE_SCHEMA
 from postlens.session import work_path
 from postlens.sources import sinks
-from postlens.sources.messages import COPY_DELAY, RECORD_KEY, drop_copies, stream_messages
+from postlens.sources.messages import COPY_DELAY, RECORD_KEY, distinct_records, drop_copies, stream_messages
 from postlens.sources.tables import CURRENT, MESSAGES, read_posts
 from postlens.streaming.windowed import WINDOW, WindowedJob, read_final, with_window
 
@@ -259,7 +259,7 @@ def trending_per_trigger_stream(spark: SparkSession, source: str, folder: str,
     ranked. Each batch's ranking replaces the folder ``batch_id=...``.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tags = batch.dropDuplicates(RECORD_KEY).select(F.explode(regex_hashtags("value")).alias("hashtag"))
+        tags = distinct_records(batch).select(F.explode(regex_hashtags("value")).alias("hashtag"))
         counts = (tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
                   .withColumn("batch_id", F.lit(batch_id).cast("long")))
         ranked = rankings.rank_within(counts, ["batch_id"], "n", "hashtag")
@@ -333,7 +333,7 @@ def ingest_batch(batch: DataFrame, stored: DataFrame, target: str) -> None:
     ``target`` are skipped, which also makes a replayed batch a no-op.
     """
     spark = batch.sparkSession
-    posts = normalize.filter_language(normalize.live_posts(batch.dropDuplicates(RECORD_KEY)))
+    posts = normalize.filter_language(normalize.live_posts(distinct_records(batch)))
     firsts = dedup.first_per_key(posts, "id", [F.col("arrival_ts"), F.col("msg_partition"), F.col("msg_offset")])
     docs = normalize.to_documents(firsts.withColumn("lang", F.lit("en"))).persist()
     try:
