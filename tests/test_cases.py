@@ -298,3 +298,49 @@ def test_bounded_copy_state(spark, tmp_out):
     job.run(spark, topic, folder, options=opts, table=None, copy_delay="1 hour")
     got = {r["window_start"]: r["n"] for r in jobs.read_final(spark, folder).collect()}
     assert got == {datetime.datetime(2026, 3, 2, 18, 0, 0): 1, datetime.datetime(2026, 3, 2, 21, 0, 0): 1}
+
+
+def test_read_archive_files_from_minute_folders(spark, tmp_out):
+    """Minute files under yyyy/MM/dd/HH/mm.json are read line by line; other files are not."""
+    from postlens.sources.archive import path_hour, path_minute, read_archive_files
+
+    # made-up archive lines: two posts, a notice and a cut line
+    files = {
+        "2026/03/02/21/10.json": ['{"id": 1, "text": "a", "user": {"id": 5}, "entities": {"hashtags": []}}',
+                                  '{"limit": {"track": 2}}',
+                                  '{"id": 2, "text": "b #x", "user": {"id": 6}, "entities": {"hashtags": [{"text": "x"}]}}'],
+        "2026/03/02/22/05.json": ['{"id": 3, "text": "cut'],
+    }
+    for rel, lines in files.items():
+        path = os.path.join(tmp_out, "archive", rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    with open(os.path.join(tmp_out, "archive", "README.txt"), "w") as fh:
+        fh.write("not an archive file\n")
+    lines = read_archive_files(spark, os.path.join(tmp_out, "archive"))
+    rows = lines.select("file_path", "line_no", "line", path_hour("file_path").alias("h"),
+                        path_minute("file_path").alias("m")).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["file_path"], []).append((r["line_no"], r["line"], r["h"], r["m"]))
+    assert set(by_file) == set(files)
+    for rel, got in by_file.items():
+        assert [line for _, line, _, _ in sorted(got)] == files[rel]
+    assert {(h, m) for got in by_file.values() for _, _, h, m in got} == {(21, 10), (22, 5)}
+    posts = normalize.archive_posts(lines)
+    assert sorted((r["id"], r["hashtags"]) for r in posts.collect()) == [(1, []), (2, ["x"])]
+
+
+def test_published_english_records_round_trip(spark, sf_dir, tmp_out):
+    """Every published message is the whole record value, once, and parses to the same object."""
+    from postlens.plans import ingest
+    from postlens.sources.messages import publish_messages
+
+    english = ingest.english_records(spark, sf_dir)
+    target = os.path.join(tmp_out, "published")
+    publish_messages(english, target)
+    published = [r["value"] for r in spark.read.text(target).collect()]
+    values = [r["value"] for r in english.collect()]
+    assert published and sorted(published) == sorted(values)
+    assert all(json.loads(v).get("languageCode") == "en" for v in published)
