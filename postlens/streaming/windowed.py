@@ -3,10 +3,9 @@
 A streaming query drops copies of a record (same partition and offset)
 with Spark's own de-duplication state (see ``drop_copies``), then hands
 each micro-batch to ``foreachBatch``. There the batch is reduced to
-*partial* aggregates per
-window (counts, or mergeable sketches), written under
-``parts/hour_id=.../batch_id=...`` with dynamic partition overwrite, so a
-replayed batch replaces its own output instead of adding to it. The hours
+*partial* aggregates per window (counts, or mergeable sketches), written
+under ``parts/hour_id=.../batch_id=...`` with dynamic partition overwrite,
+so a replayed batch replaces its own output instead of adding to it. The hours
 the batch touched are then re-finalised from all their parts and written to
 ``final/hour_id=...`` (or ``final/window_id=...`` for jobs whose output is
 read a window at a time), again replacing only those folders.
