@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ ANCHOR_WORDS = 8
 BLOCK_TEXT_BYTES = 16 << 20
 
 _ENTRY = np.dtype([("anchor", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("n", "<i4")])
-_SPAN = np.dtype([("start", "<i4"), ("n", "<i4")])
+_FACTOR = np.dtype([("doc", "<i8"), ("start", "<i4"), ("n", "<i4")])
 
 
 def _anchors(block: TextBlock, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,8 +57,8 @@ def _runs(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _index(blocks: int, window: int, anchor: int):
     """Arrow mapper from (doc_id, text) to packed index entries per reference block.
 
-    Also returns, under block -1, the windows that repeat an earlier one of
-    the same text block.
+    Also returns, under negative numbers, the factors that copy an earlier
+    place of the same text block.
     """
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,14 +74,12 @@ def _index(blocks: int, window: int, anchor: int):
                 head = order[np.flatnonzero(np.append(True, np.diff(group) != 0))][group]
                 later = np.zeros(len(words), dtype=bool)
                 later[order] = (docs[order] != docs[head]) | (starts[order] != starts[head])
-                out_blocks, out_docs, out_data = [], [], []
+                out_blocks, out_data = [], []
                 if later.any():
                     docs_l, starts_l = docs[later], starts[later]
                     begin, n = _runs(np.append(True, (np.diff(docs_l) != 0) | (np.diff(starts_l) != 1)))
-                    for doc, spans in _spans_by_doc(docs_l[begin], starts_l[begin], n):
-                        out_blocks.append(-1)
-                        out_docs.append(doc)
-                        out_data.append(spans)
+                    out_blocks.append(-1 - int(hashes[0] % np.uint64(1000)))  # any task can pass them on
+                    out_data.append(_packed(docs_l[begin], starts_l[begin], n))
                 docs, starts, hashes, anchors = (x[~later] for x in (docs, starts, hashes, anchors))
                 begin, n = _runs(np.append(True, (np.diff(anchors.view(np.int64)) != 0) | (np.diff(docs) != 0)
                                            | (np.diff(starts) != 1)))
@@ -96,26 +95,20 @@ def _index(blocks: int, window: int, anchor: int):
                 edges = np.append(np.flatnonzero(np.append(True, np.diff(target) != 0)), len(target))
                 for lo, hi in zip(edges, edges[1:], strict=False):
                     out_blocks.append(int(target[lo]))
-                    out_docs.append(None)
                     out_data.append(np.int64(hi - lo).tobytes() + entries[lo:hi].tobytes() + short[ends[lo]:ends[hi]].tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(out_blocks, pa.int64()), pa.array(out_docs, pa.int64()), pa.array(out_data, pa.binary())],
-                    names=["block", "doc_id", "data"])
+                yield pa.RecordBatch.from_arrays([pa.array(out_blocks, pa.int64()), pa.array(out_data, pa.binary())],
+                                                 names=["block", "data"])
     return index
 
 
-def _spans_by_doc(docs: np.ndarray, starts: np.ndarray, n: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    order = np.lexsort((starts, docs))
-    docs = docs[order]
-    spans = np.empty(len(order), dtype=_SPAN)
-    spans["start"], spans["n"] = starts[order], n[order]
-    edges = np.append(np.flatnonzero(np.append(True, np.diff(docs) != 0)), len(docs))
-    for lo, hi in zip(edges, edges[1:], strict=False):
-        yield int(docs[lo]), spans[lo:hi].tobytes()
+def _packed(docs: np.ndarray, starts: np.ndarray, n: np.ndarray) -> bytes:
+    factors = np.empty(len(docs), dtype=_FACTOR)
+    factors["doc"], factors["start"], factors["n"] = docs, starts, n
+    return factors.tobytes()
 
 
-def _parse_block(packed: list[bytes]) -> Iterator[tuple[int, bytes]]:
-    """Spans of windows, per document, that an earlier document or place of this block has too."""
+def _parse_block(packed: list[bytes]) -> bytes:
+    """Factors that copy an earlier document or place of this reference block."""
     entries, shorts = [], []
     for data in packed:
         count = int(np.frombuffer(data, np.int64, 1)[0])
@@ -137,53 +130,39 @@ def _parse_block(packed: list[bytes]) -> Iterator[tuple[int, bytes]]:
     order = np.lexsort((starts, docs, short, anchors))
     anchors, docs, starts, short = anchors[order], docs[order], starts[order], short[order]
     if not len(docs):
-        return
+        return b""
     new = np.append(True, (anchors[1:] != anchors[:-1]) | (short[1:] != short[:-1]))
     head = np.flatnonzero(new)[np.cumsum(new) - 1]
     later = (docs != docs[head]) | (starts != starts[head])
     docs, starts, source, origin = docs[later], starts[later], docs[head][later], starts[head][later]
     if not len(docs):
-        return
+        return b""
     order = np.lexsort((starts, docs))
     docs, starts, source, origin = docs[order], starts[order], source[order], origin[order]
     # a factor goes on while its next window continues the same earlier place
     begin, length = _runs(np.append(True, (np.diff(docs) != 0) | (np.diff(starts) != 1)
                                     | (np.diff(source) != 0) | (np.diff(origin) != 1)))
-    yield from _spans_by_doc(docs[begin], starts[begin], length)
+    return _packed(docs[begin], starts[begin], length)
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, spans = [], []
-    for batch in batches:
-        for doc, data in _parse_block(batch.column("data").to_pylist()):
-            ids.append(doc)
-            spans.append(data)
-    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(spans, pa.binary())], names=["doc_id", "data"])
+def _parse(key: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packed = [x for batch in rows for x in batch.column("data").to_pylist()]
+    factors = np.frombuffer(b"".join(packed) if key[0].as_py() < 0 else _parse_block(packed), _FACTOR)
+    yield pa.RecordBatch.from_arrays([pa.array(factors[c]) for c in _FACTOR.names], names=["doc_id", "start", "n"])
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
     """Runs of windows, per document, whose words also start earlier in the corpus.
 
     Earlier means a smaller doc_id, or the same document and an earlier
-    start. Returns doc_id and data, packed pairs of the first window and the
-    number of windows, in several rows per document.
+    start. Returns doc_id, start (the first word) and n, the number of windows
+    of each factor.
     """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    entries = texts.mapInArrow(_index(1 + total // BLOCK_TEXT_BYTES, window, anchor),
-                               "block long, doc_id long, data binary")
-    # rows settled within a batch pass through the same shuffle, spread by document
-    spread = F.when(F.col("block") < 0, -1 - F.abs(F.xxhash64("doc_id") % 1000)).otherwise(F.col("block"))
-    return entries.withColumn("block", spread).groupBy("block").applyInArrow(_settle, "doc_id long, data binary")
-
-
-def _settle(key: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if key[0].as_py() < 0:
-        for batch in rows:
-            yield batch.select(["doc_id", "data"])
-    else:
-        yield from _parse(iter([pa.RecordBatch.from_arrays(
-            [pa.array([x for batch in rows for x in batch.column("data").to_pylist()], pa.binary())], names=["data"])]))
+    blocks = 1 + total // BLOCK_TEXT_BYTES
+    return (texts.mapInArrow(_index(blocks, window, anchor), "block long, data binary")
+            .groupBy("block").applyInArrow(_parse, "doc_id long, start int, n int"))
 
 
 def _cut(window: int):
@@ -192,16 +171,17 @@ def _cut(window: int):
         for batch in batches:
             for at, texts in text_blocks(batch.column("text")):
                 counts = np.diff(texts.first)
-                removed, kept_texts = [], []
-                words_left = np.ones(len(texts.starts), dtype=bool)
-                for row, packed in enumerate(batch.column("spans").slice(at, len(texts)).to_pylist()):
-                    spans = np.frombuffer(b"".join(packed or []), _SPAN)
-                    change = np.zeros(counts[row] + window + 1, dtype=np.int32)
-                    np.add.at(change, np.minimum(spans["start"], counts[row]), 1)
-                    np.add.at(change, np.minimum(spans["start"] + spans["n"] + window - 1, counts[row]), -1)
-                    own = np.cumsum(change)[:counts[row]] == 0
-                    words_left[texts.first[row]:texts.first[row + 1]] = own
-                    removed.append(int(counts[row] - own.sum()))
+                spans = batch.column("spans").slice(at, len(texts))
+                row = np.repeat(np.arange(len(texts)), pc.fill_null(pc.list_value_length(spans), 0))
+                start, n = (pc.struct_field(spans.flatten(), c).to_numpy(zero_copy_only=False) for c in ("start", "n"))
+                end = texts.first[row + 1]
+                change = np.zeros(len(texts.starts) + 1, dtype=np.int64)
+                np.add.at(change, np.minimum(texts.first[row] + start, end), 1)
+                np.add.at(change, np.minimum(texts.first[row] + start + n + window - 1, end), -1)
+                words_left = np.cumsum(change)[:-1] == 0
+                left = np.append(0, np.cumsum(words_left))
+                removed = counts - np.diff(left[texts.first])
+                kept_texts = []
                 # keep each remaining word and a space after it, then drop the last space
                 keep = np.zeros(len(texts.data) + 2, dtype=np.int8)
                 np.add.at(keep, texts.starts[words_left], 1)
@@ -222,7 +202,7 @@ def _cut(window: int):
                     kept_texts.append(body[mask][:-1].tobytes().decode())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(texts)), pa.array(counts.astype(np.int64)),
-                     pa.array(removed, pa.int64()), pa.array(kept_texts, pa.string())],
+                     pa.array(removed.astype(np.int64)), pa.array(kept_texts, pa.string())],
                     names=["doc_id", "n_words", "n_removed", "kept"])
     return cut
 
@@ -239,7 +219,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     other and keep the same words. Documents without a doc_id have no place
     in the order and stay whole.
     """
-    spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list("data").alias("spans"))
+    spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
     return (docs.select("doc_id", "text").join(spans, "doc_id", "left")
             .mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept string"))
 
