@@ -50,11 +50,6 @@ def extract_hashtags(posts: DataFrame, id_col: str = "id", text_col: str = "text
         .select(*keep, "id", (F.col("pos0") + 1).cast("int").alias("pos"), "hashtag")
 
 
-def explode_regex_hashtags(df: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
-    """One row per regex hashtag match of ``text_col``, carrying ``keep`` columns."""
-    return df.select(*keep, F.explode(regex_hashtags(text_col)).alias("hashtag"))
-
-
 def hashtag_baskets(posts: DataFrame) -> DataFrame:
     """``(id, items)``: each tagged post's distinct tags, sorted by code point."""
     return (posts.where(F.size("hashtags") > 0)

@@ -32,6 +32,18 @@ def _entity_tags(entity_list) -> F.Column:
     return F.filter(texts, lambda t: t.isNotNull() & (t != ""))
 
 
+def is_json_object(text: str) -> F.Column:
+    """True for text that is one JSON object and nothing else.
+
+    Inside brackets the text must parse as a list of one element: this also
+    refuses what the lenient record parser lets pass, such as text after the
+    object, a second object, single quotes or raw control characters.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    return F.coalesce(listed.isNotNull() & F.try_variant_get(listed, "$[1]", "string").isNull()
+                      & F.json_object_keys(F.col(text)).isNotNull(), F.lit(False))
+
+
 # ---------------------------------------------------------------- live messages
 
 def parse_live(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -43,7 +55,8 @@ def parse_live(messages: DataFrame, value_col: str = "value") -> DataFrame:
     msg = F.from_json(F.col(value_col), LIVE_MESSAGE_JSON)
     return (messages.withColumn("msg", msg)
             .withColumn("is_post", F.coalesce(F.col("msg.id").isNotNull()
-                                              & F.col("msg.user").isNotNull(), F.lit(False))))
+                                              & F.col("msg.user").isNotNull()
+                                              & is_json_object(value_col), F.lit(False))))
 
 
 def live_posts(messages: DataFrame) -> DataFrame:
@@ -82,8 +95,7 @@ def message_rejects(messages: DataFrame) -> DataFrame:
     object without an integer id or a user object.
     """
     parsed = parse_live(messages).where(~F.col("is_post"))
-    is_object = F.json_object_keys(F.col("value")).isNotNull()
-    reason = F.when(is_object, F.lit(MISSING_FIELDS)).otherwise(F.lit(MALFORMED))
+    reason = F.when(is_json_object("value"), F.lit(MISSING_FIELDS)).otherwise(F.lit(MALFORMED))
     return parsed.select("msg_partition", "msg_offset", "arrival_ts",
                          reason.alias("reason"), "value")
 
@@ -118,7 +130,7 @@ def to_documents(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def followers_from_text(c) -> F.Column:
     """Follower count kept as text -> int: spaces trimmed, fraction dropped, else 0."""
-    as_decimal = F.trim(c).try_cast("decimal(38,6)")
+    as_decimal = F.regexp_replace(F.trim(c), r"\.\d*$", "").try_cast("decimal(38,6)")
     return F.coalesce(as_decimal.try_cast("int"), F.lit(0))
 
 
@@ -163,7 +175,7 @@ def parse_archive(lines: DataFrame, line_col: str = "line") -> DataFrame:
     rec = F.from_json(F.col(line_col), ARCHIVE_LINE_JSON)
     ok = (F.col("rec.id").isNotNull() & F.col("rec.text").isNotNull()
           & F.col("rec.user").isNotNull() & F.col("rec.user.id").isNotNull()
-          & F.col("rec.entities.hashtags").isNotNull())
+          & F.col("rec.entities.hashtags").isNotNull() & is_json_object(line_col))
     return lines.withColumn("rec", rec).withColumn("is_post", F.coalesce(ok, F.lit(False)))
 
 
@@ -195,8 +207,7 @@ def archive_posts(lines: DataFrame) -> DataFrame:
 def archive_rejects(lines: DataFrame) -> DataFrame:
     """Archive lines that yield no post, with a reason (see ``message_rejects``)."""
     parsed = parse_archive(lines).where(~F.col("is_post"))
-    is_object = F.json_object_keys(F.col("line")).isNotNull()
-    reason = F.when(is_object, F.lit(MISSING_FIELDS)).otherwise(F.lit(MALFORMED))
+    reason = F.when(is_json_object("line"), F.lit(MISSING_FIELDS)).otherwise(F.lit(MALFORMED))
     return parsed.select("file_path", "line_no", reason.alias("reason"), "line")
 
 

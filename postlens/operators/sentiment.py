@@ -12,9 +12,9 @@ by its last sentence:
 4. the score is the class with the largest ``z`` (lowest on ties); the
    class percentages are ``floor(100 * softmax(z / 1000) + 0.5)``.
 
-The tokens are exploded and joined to the lexicon by broadcast when the
-lexicon is of checked size (by shuffle otherwise); the sums are combined
-per post map-side, so one shuffle of one row per post remains. Integer
+The tokens are exploded with the post id alone and joined to the lexicon;
+Spark's size threshold and adaptive execution choose how. The sums are
+combined per post map-side, and other columns join the result once. Integer
 weights keep the sums independent of row order.
 """
 
@@ -31,9 +31,6 @@ N_CLASSES = 5
 PCT_COLUMNS = ["pct_very_negative", "pct_negative", "pct_neutral", "pct_positive", "pct_very_positive"]
 WEIGHTS = [f"w{i}" for i in range(N_CLASSES)]
 
-# Lexicons up to this many rows are broadcast to the scoring tasks.
-MAX_BROADCAST_LEXICON_ROWS = 2_000_000
-
 
 @dataclass
 class SentimentModel:
@@ -42,27 +39,22 @@ class SentimentModel:
     lexicon: DataFrame
     labels: list[str]
     biases: list[int]
-    broadcast_lexicon: bool = True
 
 
-def load_model(lexicon: DataFrame, classes: DataFrame,
-               max_broadcast_rows: int = MAX_BROADCAST_LEXICON_ROWS) -> SentimentModel:
+def load_model(lexicon: DataFrame, classes: DataFrame) -> SentimentModel:
     """Build a model from a lexicon table and the class table.
 
     The class table has exactly five rows (ids 0 to 4); only those five
-    values reach the driver. The lexicon stays a DataFrame: its row count
-    decides between a broadcast and a shuffle join.
+    values reach the driver. The lexicon stays a DataFrame.
     """
     rows = classes.select("class_id", "label", "bias").limit(N_CLASSES + 1).collect()
     by_id = {int(r["class_id"]): r for r in rows}
     if len(rows) != N_CLASSES or sorted(by_id) != list(range(N_CLASSES)):
         raise ValueError("the class table must hold class ids 0 to 4 exactly once")
     lex = lexicon.select("token", *[F.col(w).cast("long").alias(w) for w in WEIGHTS])
-    small = lex.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     return SentimentModel(lexicon=lex,
                           labels=[by_id[i]["label"] for i in range(N_CLASSES)],
-                          biases=[int(by_id[i]["bias"]) for i in range(N_CLASSES)],
-                          broadcast_lexicon=small)
+                          biases=[int(by_id[i]["bias"]) for i in range(N_CLASSES)])
 
 
 def model_from_weight_table(weights: DataFrame, classes: DataFrame) -> SentimentModel:
@@ -90,18 +82,19 @@ def score_sentiment(posts: DataFrame, model: SentimentModel, id_col: str = "id",
     has no sentence.
     """
     keep = [c for c in (keep or []) if c != id_col]
-    group = [F.col(id_col).alias("_sid")] + [F.col(c) for c in keep]
-    sent = posts.select(*group, last_sentence(F.col(text_col)).alias("_sentence"))
-    tokens = sent.select("_sid", *keep, F.col("_sentence").isNotNull().alias("_has"),
+    if keep:
+        scored = score_sentiment(posts, model, id_col, text_col)
+        return posts.select(id_col, *keep).join(scored, id_col)
+    sent = posts.select(F.col(id_col).alias("_sid"), last_sentence(F.col(text_col)).alias("_sentence"))
+    tokens = sent.select("_sid", F.col("_sentence").isNotNull().alias("_has"),
                          F.explode_outer(sentence_words("_sentence")).alias("token"))
-    lex = F.broadcast(model.lexicon) if model.broadcast_lexicon else model.lexicon
-    weighted = tokens.join(lex, "token", "left")
-    sums = weighted.groupBy("_sid", *keep, "_has").agg(
+    weighted = tokens.join(model.lexicon, "token", "left")
+    sums = weighted.groupBy("_sid", "_has").agg(
         *[F.coalesce(F.sum(w), F.lit(0)).alias(f"_s{i}") for i, w in enumerate(WEIGHTS)])
 
     # staged projections keep each expression small: logits, then their
     # maximum, then the class and the softmax percentages
-    base = [F.col("_sid"), *[F.col(c) for c in keep], F.col("_has")]
+    base = [F.col("_sid"), F.col("_has")]
     logits = sums.select(*base, *[(F.col(f"_s{i}") + F.lit(model.biases[i])).alias(f"_z{i}")
                                   for i in range(N_CLASSES)])
     z = [F.col(f"_z{i}") for i in range(N_CLASSES)]
@@ -115,14 +108,9 @@ def score_sentiment(posts: DataFrame, model: SentimentModel, id_col: str = "id",
     normed = expz.select(*base, "_best", *[(F.col(f"_e{i}") / total).alias(f"_p{i}") for i in range(N_CLASSES)])
     has = F.col("_has")
     labels = F.array(*[F.lit(x) for x in model.labels])
-    out = [F.col("_sid").alias(id_col), *[F.col(c) for c in keep],
+    out = [F.col("_sid").alias(id_col),
            F.when(has, F.col("_best")).cast("int").alias("score"),
            F.when(has, F.element_at(labels, F.col("_best") + 1)).alias("label")]
     for i, name in enumerate(PCT_COLUMNS):
         out.append(F.when(has, F.floor(F.col(f"_p{i}") * 100.0 + 0.5)).cast("int").alias(name))
     return normed.select(*out)
-
-
-def label_only(scored: DataFrame) -> DataFrame:
-    """Drop the percentage columns of a scored frame."""
-    return scored.drop(*PCT_COLUMNS)

@@ -6,7 +6,7 @@ logistic regression over token counts. So the table is learned as one:
 ``CountVectorizer`` over the last-sentence tokens, ``LogisticRegression``
 (multinomial) over those counts, and the coefficients become integer
 milli-logits. Fitting is distributed; only the coefficient matrix, bounded
-by the vocabulary size, lives on the driver, as MLlib keeps it there.
+by the distinct tokens of the labelled posts, lives on the driver, as MLlib keeps it there.
 """
 
 from __future__ import annotations
@@ -38,10 +38,13 @@ def training_rows(posts: DataFrame, labels: DataFrame) -> DataFrame:
         .alias("words"))
 
 
-def train_weight_table(rows: DataFrame, reg_param: float = 0.001, max_iter: int = 300,
-                       vocab_size: int = 1 << 18) -> DataFrame:
-    """Fit the model and return ``(token, w0..w4)`` plus a ``""`` row of biases."""
+def train_weight_table(rows: DataFrame, reg_param: float = 0.001, max_iter: int = 300) -> DataFrame:
+    """Fit the model and return ``(token, w0..w4)`` plus a ``""`` row of biases.
+
+    Every distinct token of the rows gets a weight.
+    """
     spark = rows.sparkSession
+    vocab_size = max(1, rows.select(F.explode("words")).distinct().count())
     vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=1.0)
     vec_model = vectorizer.fit(rows)
     data = vec_model.transform(rows)

@@ -72,20 +72,8 @@ DOCUMENT_SCHEMA = T.StructType([
 ])
 
 # The flat working shape of a post.
-POST_COLUMNS = ["id", "text", "hashtags", "lang", "retweet_count", "favorite_count",
-                "user_id", "user_name", "screen_name", "location", "followers_count"]
-
 ARCHIVE_LINE_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
 ])
-
-LEXICON_SCHEMA = T.StructType([
-    T.StructField("token", T.StringType()),
-    T.StructField("w0", T.IntegerType()),
-    T.StructField("w1", T.IntegerType()),
-    T.StructField("w2", T.IntegerType()),
-    T.StructField("w3", T.IntegerType()),
-    T.StructField("w4", T.IntegerType()),
-])

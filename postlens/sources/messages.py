@@ -102,7 +102,8 @@ def publish_messages(records: DataFrame, target: str, fmt: str = "text",
     ``topic``); no key column is written, so the messages are unkeyed.
     Otherwise the values are written as JSON lines under ``target``.
     """
-    out = records.select(F.col("value").cast("string").alias("value"))
+    # raw line breaks are only white space in JSON, but would split a message in a text file
+    out = records.select(F.regexp_replace(F.col("value").cast("string"), r"[\r\n]+", " ").alias("value"))
     if fmt == "kafka":
         writer = out.write.format("kafka")
         for k, v in (options or {}).items():
