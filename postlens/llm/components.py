@@ -17,17 +17,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Loops are allowed and give a component of one node.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    links = (edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-             .distinct().checkpoint())
-    labels = links.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("component")).checkpoint()
+    ends = F.array(*(F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x in "ab" for y in "ab"))
+    links = edges.select(F.explode(ends).alias("link")).select("link.*").distinct().checkpoint()
+    labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).checkpoint()
     while True:
-        near = (links.join(labels, links["b"] == labels["node"])
-                .groupBy("a").agg(F.min("component").alias("near")))
-        spread = (labels.join(near, labels["node"] == near["a"])
-                  .select("node", F.col("component").alias("was"), F.least("component", "near").alias("via")))
+        # every node links to itself, so its own label is among those it sees
+        seen = (links.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a")
+                .agg(F.min("component").alias("via"), F.max(F.expr("if(a = b, component, null)")).alias("was")))
         roots = labels.select(F.col("node").alias("via"), F.col("component").alias("root"))
-        moved = (spread.join(roots, "via")
-                 .select("node", F.least("via", "root").alias("component"), "was").checkpoint())
+        moved = (seen.join(roots, "via")
+                 .select(F.col("a").alias("node"), F.least("via", "root").alias("component"), "was").checkpoint())
         if moved.where("component != was").isEmpty():
             return moved.select("node", "component")
         labels = moved.select("node", "component")
