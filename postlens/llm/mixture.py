@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postlens.llm.stored import stored
 from postlens.session import ensure_checkpoint_dir, table_path
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -51,6 +52,12 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
             .select("source", "source_size", F.least("cap", F.col("level") * F.col("weight")).alias("target")))
 
 
+def _of_source(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Add what is known of each row's source; a null source is one like others."""
+    return rows.alias("r").join(known.alias("k"), F.col("r.source").eqNullSafe(F.col("k.source")), "left").drop(
+        F.col("k.source"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
                 most: int = MOST_COPIES, chance: Column | None = None, seed: int = SEED) -> DataFrame:
     """Number of copies of every document in the mix.
@@ -59,12 +66,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     source_size, target and copies, from 0 to most. chance, a positive column
     of docs, makes documents more or less likely than others of their source;
     without it all have the same inclusion odds. A source's words miss its
-    target by half a document at most, or by what documents too large for
-    the rest of it leave open.
+    target by half a document at most, or half a set of equal rows.
 
     Null texts have no words, and documents without words follow the same
     draw. A null source is a source of its own. The draw hashes doc_id,
-    source and size, so reruns agree and equal rows tie.
+    source and size, so reruns agree and equal rows are taken together.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     drawn = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count("text").alias("size"),
@@ -77,35 +83,36 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     plan = source_targets(totals.select("source", "source_size"), weights, share, most).alias("t").join(
         totals.alias("s"), F.col("t.source").eqNullSafe(F.col("s.source"))).select("t.*", "s.chances")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = (plan.withColumn("whole", F.floor(ratio)).withColumn("part", ratio - F.col("whole"))
+    plan = stored(plan.withColumn("whole", F.floor(ratio)).withColumn("part", ratio - F.col("whole"))
             .withColumn("open", F.col("target") - F.col("whole") * F.col("source_size"))
-            .withColumn("mean", F.when(F.col("chances") > 0, F.col("chances") / F.col("source_size")).otherwise(1.0))
-            .checkpoint())
+            .withColumn("mean", F.when(F.col("chances") > 0, F.col("chances") / F.col("source_size")).otherwise(1.0)),
+        "source-targets")
 
     def ranked(rows: DataFrame) -> DataFrame:
         chosen = F.least(F.lit(1.0), F.col("part") * F.col("chance") / F.col("mean"))
         # odds(u) / (odds(u) + odds(p)): the Pareto rank, mapped from 0 to 1
         won = F.col("u") * (1 - chosen)
         rank = F.when(won + (1 - F.col("u")) * chosen > 0, won / (won + (1 - F.col("u")) * chosen)).otherwise(1.0)
-        joined = rows.alias("d").join(plan.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-        return (joined.drop(F.col("t.source")).withColumn("rank", rank)
+        return (_of_source(rows, plan).withColumn("rank", rank)
                 .withColumn("bin", F.floor(F.col("rank") * (BINS - 1))))
 
-    bins = ranked(small).groupBy("source", "open", "bin").agg(F.sum("size").alias("words"))
-    through = F.sum("words").over(Window.partitionBy("source").orderBy("bin"))
-    cuts = (bins.withColumn("through", through).where("through >= open")
-            .groupBy("source").agg(F.min(F.struct("bin", (F.col("through") - F.col("words")).alias("below"))).alias("cut"))
-            .select("source", F.col("cut.bin").alias("cut"), F.col("cut.below").alias("below")).checkpoint())
-    placed = ranked(drawn).alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")), "left")
-    placed = placed.drop(F.col("c.source"))
-    edge = (F.col("bin") == F.col("cut")) & (F.col("part") > 0)
-    settled = placed.where(~F.coalesce(edge, F.lit(False))).withColumn(
-        "more", ((F.col("part") > 0) & (F.col("cut").isNull() | (F.col("bin") < F.col("cut")))).cast("long"))
-    order = Window.partitionBy("source").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    middle = F.col("below") + F.sum("size").over(order) - F.col("size") / 2
-    last = placed.where(edge).withColumn("more", (middle <= F.col("open")).cast("long"))
-    return settled.unionByName(last).select(
-        "row", "size", "source_size", "target", (F.col("whole") + F.col("more")).alias("copies"))
+    by_source = Window.partitionBy("source")
+    bins = ranked(small).where("part > 0").groupBy("source", "open", "bin").agg(F.sum("size").alias("words"))
+    through = F.sum("words").over(by_source.orderBy("bin"))
+    cuts = stored(
+        bins.withColumn("through", through).where("through >= open").groupBy("source")
+        .agg(F.min(F.struct("bin", (F.col("through") - F.col("words")).alias("below"))).alias("cut"))
+        .select("source", F.col("cut.bin").alias("cut"), F.col("cut.below").alias("below")), "source-cuts")
+    # in the bin of the cut, a document is taken if its middle word still fits
+    edge = _of_source(ranked(small), cuts).where("bin = cut").groupBy("source", "open", "below", "rank", "u").agg(
+        F.sum("size").alias("words"))
+    middle = F.col("below") + F.sum("words").over(by_source.orderBy("rank", "u")) - F.col("words") / 2
+    last = stored(edge.withColumn("middle", middle).where("middle <= open").groupBy("source")
+                  .agg(F.max(F.struct("rank", "u")).alias("last")), "source-last-taken")
+    taken = (F.col("part") > 0) & (F.col("cut").isNull() | (F.col("bin") < F.col("cut")) | F.coalesce(
+        (F.col("bin") == F.col("cut")) & (F.struct("rank", "u") <= F.col("last")), F.lit(False)))
+    return _of_source(_of_source(ranked(drawn), cuts), last).select(
+        "row", "size", "source_size", "target", (F.col("whole") + taken.cast("long")).alias("copies"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
