@@ -24,20 +24,30 @@ def itemsets_fpgrowth(baskets: DataFrame, min_count: int = 2,
                       num_partitions: int | None = None) -> DataFrame:
     """All sets in at least ``min_count`` baskets, by MLlib's parallel FP-Growth.
 
+    MLlib gathers the frequent items on the driver, so it gets only items
+    of a frequent pair: single items and pairs are counted by plain
+    aggregates first, and an item outside every frequent pair is in no
+    larger set either.
+
     MLlib takes a fraction and keeps sets whose count reaches
     ``ceil(fraction * n)``; passing ``(min_count - 0.5) / n`` makes that
-    bound exactly ``min_count``. With fewer than ``min_count`` baskets
-    nothing can be frequent (and MLlib would reject a fraction above 1).
+    bound exactly ``min_count``.
     """
-    data = baskets.select(F.array_distinct("items").alias("items"))
+    small = itemsets_apriori(baskets, min_count, max_size=2)
+    paired = small.where(F.size("items") == 2).select(F.explode("items").alias("item")).distinct()
+    data = (baskets.select("id", F.explode(F.array_distinct("items")).alias("item"))
+            .join(paired, "item", "left_semi").groupBy("id").agg(F.collect_list("item").alias("items"))
+            .select("items").persist())
     n = data.count()
-    if n == 0 or n < min_count:
-        return _empty(baskets)
+    if n == 0:
+        return small
     fp = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=1.0)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
-    freq = fp.fit(data).freqItemsets
-    return freq.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("support"))
+    freq = fp.fit(data).freqItemsets.where(F.size("items") > 2)
+    data.unpersist()
+    return small.unionByName(
+        freq.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("support")))
 
 
 def itemsets_apriori(baskets: DataFrame, min_count: int = 2,
@@ -63,14 +73,18 @@ def itemsets_apriori(baskets: DataFrame, min_count: int = 2,
     while max_size is None or size < max_size:
         ext = frequent_occ.withColumnRenamed("item", "next")
         cand = (held.join(ext, "id").where(F.col("next") > F.col("last"))
-                .select("id", F.concat("items", F.array("next")).alias("items"), F.col("next").alias("last")))
+                .select("id", F.concat("items", F.array("next")).alias("items"), F.col("next").alias("last"))
+                .persist())
         counts = (cand.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
                   .where(F.col("support") >= min_count).checkpoint())
         if counts.isEmpty():
+            cand.unpersist()
             break
         results.append(counts)
-        held = cand.join(counts.select("items"), "items", "left_semi").checkpoint()
         size += 1
+        if size != max_size:
+            held = cand.join(counts.select("items"), "items", "left_semi").checkpoint()
+        cand.unpersist()
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -90,12 +90,12 @@ def itemsets_apriori(spark: SparkSession, data_dir: str, min_count: int = 2,
 
 def itemsets_maximal(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
     """Frequent tag sets of engaged posts that no other frequent set contains."""
-    return itemsets.itemsets_maximal(itemsets_fpgrowth(spark, data_dir, min_count))
+    return itemsets.itemsets_maximal(itemsets_apriori(spark, data_dir, min_count))
 
 
 def rank_itemsets(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
     """All frequent tag sets of engaged posts, labelled and ranked by support."""
-    return itemsets.rank_itemsets(itemsets_fpgrowth(spark, data_dir, min_count))
+    return itemsets.rank_itemsets(itemsets_apriori(spark, data_dir, min_count))
 
 
 def engagement_itemsets_fpgrowth(spark: SparkSession, data_dir: str, k: int = 10,

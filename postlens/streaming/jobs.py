@@ -17,7 +17,7 @@ from postlens.operators import dedup, normalize, rankings
 from postlens.operators.sentiment import SentimentModel, score_sentiment
 from postlens.plans.common import sentiment_model
 from postlens.schemas import DOCUMENT_SCHEMA, MESSAGE_SCHEMA
-from postlens.session import work_path
+from postlens.session import ensure_checkpoint_dir, work_path
 from postlens.sources import sinks
 from postlens.sources.messages import COPY_DELAY, RECORD_KEY, distinct_records, drop_copies, stream_messages
 from postlens.sources.tables import CURRENT, MESSAGES, read_posts
@@ -63,23 +63,31 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_counts_job(length: str = WINDOW) -> WindowedJob:
     """Records per window of record time."""
-    def partial(batch: DataFrame) -> DataFrame:
-        return with_window(batch, length).groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    def extract(batch: DataFrame) -> DataFrame:
+        return batch.select(*RECORD_KEY, "arrival_ts")
+
+    def partial(records: DataFrame) -> DataFrame:
+        return with_window(records, length).groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("n"))
 
     def finalize(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*WINDOW_KEYS).agg(F.sum("n").alias("n"))
 
-    return WindowedJob("message_counts", partial, finalize)
+    return WindowedJob("message_counts", extract, partial, finalize)
 
 
-def _raw_tags(batch: DataFrame, length: str, slide: str | None) -> DataFrame:
-    return with_window(batch, length, slide).select(*WINDOW_KEYS, F.explode(regex_hashtags("value")).alias("hashtag"))
+def _raw_tags(batch: DataFrame) -> DataFrame:
+    tagged = batch.select(*RECORD_KEY, "arrival_ts", regex_hashtags("value").alias("hashtags"))
+    return tagged.where(F.size("hashtags") > 0)
 
 
-def _text_tags(batch: DataFrame, length: str, slide: str | None) -> DataFrame:
+def _text_tags(batch: DataFrame) -> DataFrame:
     posts = normalize.parse_live(batch).where("is_post")
-    return with_window(posts, length, slide).select(
-        *WINDOW_KEYS, F.explode(regex_hashtags(F.col("msg.text"))).alias("hashtag"))
+    tagged = posts.select(*RECORD_KEY, "arrival_ts", regex_hashtags(F.col("msg.text")).alias("hashtags"))
+    return tagged.where(F.size("hashtags") > 0)
+
+
+def _windowed_tags(tagged: DataFrame, length: str = WINDOW, slide: str | None = None) -> DataFrame:
+    return with_window(tagged, length, slide).select(*WINDOW_KEYS, F.explode("hashtags").alias("hashtag"))
 
 
 def trending_job(source: str = "value", length: str = WINDOW, slide: str | None = None,
@@ -92,8 +100,8 @@ def trending_job(source: str = "value", length: str = WINDOW, slide: str | None
     """
     extract = _raw_tags if source == "value" else _text_tags
 
-    def partial(batch: DataFrame) -> DataFrame:
-        return (extract(batch, length, slide).groupBy(*WINDOW_KEYS, "hashtag")
+    def partial(tagged: DataFrame) -> DataFrame:
+        return (_windowed_tags(tagged, length, slide).groupBy(*WINDOW_KEYS, "hashtag")
                 .agg(F.count(F.lit(1)).alias("n")))
 
     def finalize(parts: DataFrame) -> DataFrame:
@@ -103,7 +111,7 @@ def trending_job(source: str = "value", length: str = WINDOW, slide: str | None
             ranked = ranked.withColumn("message", trend_message(F.col("hashtag"), F.col("n")))
         return ranked
 
-    return WindowedJob("trending", partial, finalize, final_per_window=messages)
+    return WindowedJob("trending", extract, partial, finalize, final_per_window=messages)
 
 
 TRENDING_SCHEMA = "window_start timestamp, window_end timestamp, rank int, hashtag string, n bigint"
@@ -154,8 +162,11 @@ def trend_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_sentiment_job(model: SentimentModel, length: str = WINDOW) -> WindowedJob:
     """Sentiment labels of English live posts per window."""
-    def partial(batch: DataFrame) -> DataFrame:
+    def extract(batch: DataFrame) -> DataFrame:
         posts = normalize.filter_language(normalize.live_posts(batch))
+        return posts.select(*RECORD_KEY, "arrival_ts", "text")
+
+    def partial(posts: DataFrame) -> DataFrame:
         keyed = with_window(posts, length).withColumn("_rec", F.struct(*RECORD_KEY))
         scored = score_sentiment(keyed, model, id_col="_rec", keep=WINDOW_KEYS)
         return scored.groupBy(*WINDOW_KEYS, "label").agg(F.count(F.lit(1)).alias("n"))
@@ -165,7 +176,7 @@ def live_sentiment_job(model: SentimentModel, length: str = WINDOW) -> WindowedJ
         total = F.sum("n").over(Window.partitionBy("window_id"))
         return counts.withColumn("share", F.col("n") / total)
 
-    return WindowedJob("live_sentiment", partial, finalize)
+    return WindowedJob("live_sentiment", extract, partial, finalize)
 
 
 def live_sentiment_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,9 +206,8 @@ def approx_trending_job(min_share: float = 0.01, max_share_unlisted: float = 0.0
     threshold = (min_share + max_share_unlisted) / 2
     k = int(1 / threshold) + 1
 
-    def partial(batch: DataFrame) -> DataFrame:
-        tags = _raw_tags(batch, WINDOW, None)
-        return tags.groupBy(*WINDOW_KEYS).agg(
+    def partial(tagged: DataFrame) -> DataFrame:
+        return _windowed_tags(tagged).groupBy(*WINDOW_KEYS).agg(
             F.call_function("approx_top_k_accumulate", F.col("hashtag"), F.lit(sketch_items)).alias("sketch"),
             F.count(F.lit(1)).alias("m"))
 
@@ -212,7 +222,7 @@ def approx_trending_job(min_share: float = 0.01, max_share_unlisted: float = 0.0
                   .where(F.col("n_est") >= F.col("m") * F.lit(threshold)))
         return rankings.rank_within(listed, ["window_id"], "n_est", "hashtag")
 
-    return WindowedJob("approx_trending", partial, finalize)
+    return WindowedJob("approx_trending", _raw_tags, partial, finalize)
 
 
 def approx_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,15 +239,14 @@ THETA_LG_ENTRIES = 14
 
 def approx_distinct_job(lg_entries: int = THETA_LG_ENTRIES) -> WindowedJob:
     """Distinct hashtags per window from mergeable theta sketches."""
-    def partial(batch: DataFrame) -> DataFrame:
-        tags = _raw_tags(batch, WINDOW, None)
-        return tags.groupBy(*WINDOW_KEYS).agg(F.theta_sketch_agg("hashtag", lg_entries).alias("sketch"))
+    def partial(tagged: DataFrame) -> DataFrame:
+        return _windowed_tags(tagged).groupBy(*WINDOW_KEYS).agg(F.theta_sketch_agg("hashtag", lg_entries).alias("sketch"))
 
     def finalize(parts: DataFrame) -> DataFrame:
         merged = parts.groupBy(*WINDOW_KEYS).agg(F.theta_union_agg("sketch", lg_entries).alias("sketch"))
         return merged.select(*WINDOW_KEYS, F.theta_sketch_estimate("sketch").cast("long").alias("distinct_est"))
 
-    return WindowedJob("approx_distinct", partial, finalize)
+    return WindowedJob("approx_distinct", _raw_tags, partial, finalize)
 
 
 def approx_distinct_hashtags_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,11 +269,12 @@ def trending_per_trigger_stream(spark: SparkSession, source: str, folder: str,
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tags = distinct_records(batch).select(F.explode(regex_hashtags("value")).alias("hashtag"))
-        counts = (tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
-                  .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        ranked = rankings.rank_within(counts, ["batch_id"], "n", "hashtag")
-        sinks.overwrite_partitions(ranked, f"{folder}/final", "batch_id")
+        counts = tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
+        ranked = rankings.global_rank(counts, [F.col("n").desc(), F.col("hashtag").asc()])
+        sinks.overwrite_partitions(ranked.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                                   f"{folder}/final", "batch_id")
 
+    ensure_checkpoint_dir(spark)
     writer = (stream_messages(spark, source, fmt, options, table=table).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{folder}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
@@ -284,7 +294,7 @@ def stream_trending_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame
 
 def trending_watermarked_stream(spark: SparkSession, source: str, folder: str, lateness: str = "2 minutes",
                                 length: str = WINDOW, available_now: bool = True, fmt: str = "parquet",
-                                options: dict | None = None):
+                                options: dict | None = None, table: str | None = MESSAGES):
     """Rank hashtags per window in append mode, each window emitted once.
 
     The watermark trails the largest record time by ``lateness``; a window
@@ -292,31 +302,47 @@ def trending_watermarked_stream(spark: SparkSession, source: str, folder: str, l
     the watermark are dropped. State (de-duplication keys and open window
     counts) is bounded by the watermark. The watermark is set before the
     explode so messages without tags still advance it.
+
+    With ``available_now`` the windows still open when the topic ends are
+    written too, from the counts the query holds. A later run on the same
+    folder goes on counting them and replaces them once they close.
     """
-    stream = (stream_messages(spark, source, fmt, options)
+    stream = (stream_messages(spark, source, fmt, options, table=table)
               .withWatermark("arrival_ts", lateness)
               .dropDuplicatesWithinWatermark(RECORD_KEY))
     tags = stream.select("arrival_ts", F.explode(regex_hashtags("value")).alias("hashtag"))
     counts = (tags.groupBy(F.window("arrival_ts", length).alias("w"), "hashtag")
               .agg(F.count(F.lit(1)).alias("n")))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_windows(batch: DataFrame, _batch_id: int | None = None) -> None:
         rows = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                             F.unix_seconds(F.col("w.start")).alias("window_id"), "hashtag", "n")
         ranked = rankings.rank_within(rows, ["window_id"], "n", "hashtag")
         sinks.overwrite_partitions(ranked, f"{folder}/final", "window_id")
 
-    writer = (counts.writeStream.outputMode("append").foreachBatch(write_batch)
+    writer = (counts.writeStream.outputMode("append").foreachBatch(write_windows)
               .option("checkpointLocation", f"{folder}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=length)
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        write_windows(_open_windows(spark, f"{folder}/checkpoint"))
     return query
 
 
+def _open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Counts (w, hashtag, n) of the windows a stopped query has not emitted yet."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counting = operators.where("operatorName = 'stateStoreSave'").select("operatorId").first()
+    if counting is None:
+        return spark.createDataFrame([], "w struct<start: timestamp, end: timestamp>, hashtag string, n bigint")
+    state = spark.read.format("statestore").option("operatorId", counting["operatorId"]).load(checkpoint)
+    window, _ = state.schema["key"].dataType.names
+    return state.select(F.col("key")[window].alias("w"), F.col("key.hashtag"), F.col("value.count").alias("n"))
+
+
 def stream_trending_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Windows closed by the watermark, each ranked once."""
+    """Hashtags of each 15-second window, ranked, without records over two minutes late."""
     folder = work_path(spark, "trending_watermarked")
     trending_watermarked_stream(spark, data_dir, folder)
     return _final_or_empty(spark, folder, TRENDING_SCHEMA).select("window_start", "window_end", "rank",
@@ -330,7 +356,9 @@ def ingest_batch(batch: DataFrame, stored: DataFrame, target: str) -> None:
 
     Within the batch the first record per id by (arrival time, partition,
     offset) wins; ids in the stored collection or already appended to
-    ``target`` are skipped, which also makes a replayed batch a no-op.
+    ``target`` are skipped, which also makes a replayed batch a no-op. A
+    stored document is never changed: if a record with an earlier time is
+    delivered in a later batch, the document stored first stays.
     """
     spark = batch.sparkSession
     posts = normalize.filter_language(normalize.live_posts(distinct_records(batch)))
@@ -339,16 +367,16 @@ def ingest_batch(batch: DataFrame, stored: DataFrame, target: str) -> None:
     try:
         appended = sinks.read_documents_or_empty(spark, target)
         known = dedup.ids_in_range_of(sinks.ids_of(stored).unionByName(sinks.ids_of(appended)), docs)
-        fresh = dedup.new_documents(docs, known).checkpoint()
+        sinks.append_documents(dedup.new_documents(docs, known), target)
     finally:
         docs.unpersist()
-    sinks.append_documents(fresh, target)
 
 
 def live_ingest_stream(spark: SparkSession, source: str, stored: DataFrame, target: str, checkpoint: str,
-                       available_now: bool = True, fmt: str = "parquet", options: dict | None = None):
+                       available_now: bool = True, fmt: str = "parquet", options: dict | None = None,
+                       table: str | None = MESSAGES):
     """Continuously append new English posts of the topic to the collection ``target``."""
-    writer = (stream_messages(spark, source, fmt, options).writeStream
+    writer = (stream_messages(spark, source, fmt, options, table=table).writeStream
               .foreachBatch(lambda b, _i: ingest_batch(b, stored, target))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=WINDOW)

@@ -1,12 +1,15 @@
 """Windowed aggregates over the live topic that count every record, however late.
 
-A streaming query drops copies of a record (same partition and offset)
-with Spark's own de-duplication state (see ``drop_copies``), then hands
-each micro-batch to ``foreachBatch``. There the batch is reduced to
-*partial* aggregates per window (counts, or mergeable sketches), written
+Each micro-batch is cut to the columns the job needs, and copies of a
+record (same partition and offset) are dropped: within the batch by a hash
+distinct, across batches by the record keys filed under
+``keys/hour_id=.../batch_id=...``. Copies share their record time, so only
+the keys of the hours a batch touches are read, and no state grows with the
+life of the query. The batch is then reduced to *partial* aggregates per
+window (counts, or mergeable sketches), written
 under ``parts/hour_id=.../batch_id=...`` with dynamic partition overwrite,
 so a replayed batch replaces its own output instead of adding to it. The hours
-the batch touched are then re-finalised from all their parts and written to
+the batch touched are then re-finalised from their own parts and written to
 ``final/hour_id=...`` (or ``final/window_id=...`` for jobs whose output is
 read a window at a time), again replacing only those folders.
 
@@ -29,7 +32,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.sources.messages import COPY_DELAY, drop_copies, stream_messages
+from postlens.sources.messages import COPY_DELAY, RECORD_KEY, drop_copies, stream_messages
+from postlens.sources.sinks import path_exists
 from postlens.sources.tables import MESSAGES
 
 WINDOW = "15 seconds"
@@ -37,6 +41,8 @@ WINDOW = "15 seconds"
 # Parts and final rows are filed by the hour (epoch seconds) their window starts in.
 SPAN_SECONDS = 3600
 
+KEY_SCHEMA = "msg_partition int, msg_offset bigint, hour_id bigint, batch_id bigint"
+
 
 def span_id(window_id) -> F.Column:
     """Start of the hour holding a window start given in epoch seconds."""
@@ -59,16 +65,47 @@ def with_window(df: DataFrame, length: str = WINDOW, slide: str | None = None,
             .drop("_w"))
 
 
+def _record_hour() -> F.Column:
+    return span_id(F.unix_seconds("arrival_ts"))
+
+
+def _hours(rows: DataFrame) -> list[int]:
+    return [r["hour_id"] for r in rows.select("hour_id").distinct().collect()]
+
+
+def _file_by_hour(rows: DataFrame, folder: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour_id", "batch_id").parquet(folder))
+
+
+def _read_hours(spark: SparkSession, folder: str, hours: list[int], schema) -> DataFrame:
+    """Rows filed under some hours; folders of other hours are not even listed."""
+    paths = [p for p in (f"{folder}/hour_id={h}" for h in hours) if path_exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+
+
+def _unseen(rows: DataFrame, keys: str, batch_id: int) -> DataFrame:
+    """Rows whose record no earlier batch has filed."""
+    hours = _hours(rows.select(_record_hour().alias("hour_id")))
+    seen = _read_hours(rows.sparkSession, keys, hours, KEY_SCHEMA).where(F.col("batch_id") < batch_id)
+    return rows.join(seen.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+
+
 @dataclass
 class WindowedJob:
     """A windowed aggregate kept up to date by a streaming query.
 
-    ``partial`` turns one de-duplicated micro-batch into partial rows keyed
-    by ``window_id`` (plus any other keys); ``finalize`` merges all partial
-    rows of some windows into their final rows, keeping ``window_id``.
+    ``extract`` cuts raw records to the record key, ``arrival_ts`` and what
+    the job counts, at most one row per record; ``partial`` turns such rows,
+    free of copies, into partial rows keyed by ``window_id`` (plus any other
+    keys); ``finalize`` merges all partial rows of some windows into their
+    final rows, keeping ``window_id``.
     """
 
     name: str
+    extract: Callable[[DataFrame], DataFrame]
     partial: Callable[[DataFrame], DataFrame]
     finalize: Callable[[DataFrame], DataFrame]
     final_per_window: bool = False
@@ -80,25 +117,31 @@ class WindowedJob:
         """Start the stream; with ``available_now`` wait until the topic is consumed.
 
         ``table`` names the record files of one table inside ``source``;
-        ``None`` reads every file there.
+        ``None`` reads every file there. With a ``copy_delay`` records that
+        far behind the newest one are dropped as late.
         """
-        parts, final = f"{folder}/parts", f"{folder}/final"
-        stream = drop_copies(stream_messages(spark, source, fmt, options, table=table,
-                                             max_files_per_trigger=max_files_per_trigger), copy_delay)
+        parts, final, keys = f"{folder}/parts", f"{folder}/final", f"{folder}/keys"
+        stream = stream_messages(spark, source, fmt, options, table=table,
+                                 max_files_per_trigger=max_files_per_trigger)
+        if copy_delay:
+            stream = drop_copies(stream, copy_delay)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            partial = (self.partial(batch).withColumn("hour_id", span_id("window_id"))
+            rows = self.extract(batch).where("arrival_ts is not null").distinct().persist()
+            fresh = _unseen(rows, keys, batch_id)
+            partial = (self.partial(fresh).withColumn("hour_id", span_id("window_id"))
                        .withColumn("batch_id", F.lit(batch_id)).persist())
             try:
-                touched = [r["hour_id"] for r in partial.select("hour_id").distinct().collect()]
+                touched = _hours(partial)
                 if not touched:
                     return
-                (partial.repartition("window_id").write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("hour_id", "batch_id").parquet(parts))
+                _file_by_hour(partial.repartition("window_id"), parts)
+                _file_by_hour(fresh.select(*RECORD_KEY, _record_hour().alias("hour_id"),
+                                           F.lit(batch_id).alias("batch_id")), keys)
             finally:
                 partial.unpersist()
-            merged = self.finalize(spark.read.parquet(parts).where(F.col("hour_id").isin(touched)))
+                rows.unpersist()
+            merged = self.finalize(_read_hours(spark, parts, touched, partial.schema))
             folder_key = "window_id" if self.final_per_window else "hour_id"
             if not self.final_per_window:
                 merged = merged.withColumn("hour_id", span_id("window_id"))

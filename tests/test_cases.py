@@ -300,6 +300,49 @@ def test_bounded_copy_state(spark, tmp_out):
     assert got == {datetime.datetime(2026, 3, 2, 18, 0, 0): 1, datetime.datetime(2026, 3, 2, 21, 0, 0): 1}
 
 
+def test_watermarked_trends_drop_late_records_and_end_whole(spark, tmp_out):
+    """Windows still open when the topic ends are written; records behind the watermark are not counted."""
+    topic = os.path.join(tmp_out, "topic")
+    folder = os.path.join(tmp_out, "job")
+    t0 = datetime.datetime(2026, 3, 2, 18, 0, 1)
+    later = t0 + datetime.timedelta(minutes=10)
+    opts = {"recursiveFileLookup": "true"}
+
+    def ranked():
+        rows = spark.read.parquet(os.path.join(folder, "final")).collect()
+        return {(r["window_start"].minute, r["rank"], r["hashtag"], r["n"]) for r in rows}
+
+    _write_records(spark, topic, [(0, 0, t0, "#a"), (0, 1, later, "#b #c #c")], "part1")
+    jobs.trending_watermarked_stream(spark, topic, folder, options=opts, table=None)
+    assert ranked() == {(0, 1, "#a", 1), (10, 1, "#c", 2), (10, 2, "#b", 1)}
+    _write_records(spark, topic, [(0, 2, t0, "#a"), (0, 3, later, "#b #b")], "part2")
+    jobs.trending_watermarked_stream(spark, topic, folder, options=opts, table=None)
+    assert ranked() == {(0, 1, "#a", 1), (10, 1, "#b", 3), (10, 2, "#c", 2)}
+
+
+def test_live_ingest_restart_keeps_stored_documents(spark, tmp_out):
+    """A restarted ingest adds only new ids; a copy delivered later never changes a stored document."""
+    topic = os.path.join(tmp_out, "topic")
+    target, checkpoint = os.path.join(tmp_out, "collection"), os.path.join(tmp_out, "checkpoint")
+    t0 = datetime.datetime(2026, 3, 2, 18, 0, 1)
+    stored = spark.createDataFrame([], "_id long")
+
+    def post(offset, seconds, post_id, text):  # made-up posts
+        value = {"id": post_id, "text": text, "languageCode": "en", "user": {"id": 1}}
+        return (offset, 0, t0 + datetime.timedelta(seconds=seconds), json.dumps(value))
+
+    def ingest():
+        jobs.live_ingest_stream(spark, topic, stored, target, checkpoint,
+                                options={"recursiveFileLookup": "true"}, table=None)
+        return sorted((r["_id"], r["text"]) for r in spark.read.parquet(target).collect())
+
+    _write_records(spark, topic, [post(0, 5, 1, "first")], "part1")
+    assert ingest() == [(1, "first")]
+    _write_records(spark, topic, [post(1, 0, 1, "stamped earlier"), post(2, 9, 2, "second")], "part2")
+    assert ingest() == [(1, "first"), (2, "second")]
+    assert ingest() == [(1, "first"), (2, "second")]
+
+
 def test_read_archive_files_from_minute_folders(spark, tmp_out):
     """Minute files under yyyy/MM/dd/HH/mm.json are read line by line; other files are not."""
     from postlens.sources.archive import path_hour, path_minute, read_archive_files
@@ -330,6 +373,8 @@ def test_read_archive_files_from_minute_folders(spark, tmp_out):
     assert {(h, m) for got in by_file.values() for _, _, h, m in got} == {(21, 10), (22, 5)}
     posts = normalize.archive_posts(lines)
     assert sorted((r["id"], r["hashtags"]) for r in posts.collect()) == [(1, []), (2, ["x"])]
+    evening = read_archive_files(spark, os.path.join(tmp_out, "archive"), hours=(22, 24), minutes=(0, 10))
+    assert [os.path.basename(f) for f in evening.inputFiles()] == ["05.json"]
 
 
 def test_published_english_records_round_trip(spark, sf_dir, tmp_out):
