@@ -94,6 +94,11 @@ def stream_messages(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.load(source)
 
 
+def message_text() -> F.Column:
+    """A record's value on one line: raw line breaks are only white space in JSON, but split a text file's message."""
+    return F.regexp_replace(F.col("value").cast("string"), r"[\r\n]+", " ").alias("value")
+
+
 def publish_messages(records: DataFrame, target: str, fmt: str = "text",
                      options: dict | None = None, mode: str = "append") -> None:
     """Write each record's ``value`` as one unkeyed message.
@@ -102,8 +107,7 @@ def publish_messages(records: DataFrame, target: str, fmt: str = "text",
     ``topic``); no key column is written, so the messages are unkeyed.
     Otherwise the values are written as JSON lines under ``target``.
     """
-    # raw line breaks are only white space in JSON, but would split a message in a text file
-    out = records.select(F.regexp_replace(F.col("value").cast("string"), r"[\r\n]+", " ").alias("value"))
+    out = records.select(message_text())
     if fmt == "kafka":
         writer = out.write.format("kafka")
         for k, v in (options or {}).items():

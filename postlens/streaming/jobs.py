@@ -19,7 +19,14 @@ from postlens.plans.common import sentiment_model
 from postlens.schemas import DOCUMENT_SCHEMA, MESSAGE_SCHEMA
 from postlens.session import ensure_checkpoint_dir, work_path
 from postlens.sources import sinks
-from postlens.sources.messages import COPY_DELAY, RECORD_KEY, distinct_records, drop_copies, stream_messages
+from postlens.sources.messages import (
+    COPY_DELAY,
+    RECORD_KEY,
+    distinct_records,
+    drop_copies,
+    message_text,
+    stream_messages,
+)
 from postlens.sources.tables import CURRENT, MESSAGES, read_posts
 from postlens.streaming.windowed import WINDOW, WindowedJob, read_final, with_window
 
@@ -59,6 +66,27 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("msg_partition", "msg_offset", "arrival_ts", "value"))
 
 
+def publish_english_stream(spark: SparkSession, source: str, checkpoint: str, sink: str = "text",
+                           sink_options: dict | None = None, available_now: bool = True, fmt: str = "parquet",
+                           options: dict | None = None, table: str | None = MESSAGES,
+                           copy_delay: str | None = COPY_DELAY):
+    """Republish each English live message as it arrives, whole and unkeyed.
+
+    ``sink="kafka"`` sends to a topic (``sink_options`` carry the servers and
+    ``topic``); a file sink such as ``text`` writes one message per line
+    under its ``path`` option. A restart resumes after the last batch.
+    """
+    records = drop_copies(stream_messages(spark, source, fmt, options, table=table), copy_delay)
+    english = normalize.parse_live(records).where("is_post and msg.languageCode = 'en'")
+    writer = (english.select(message_text()).writeStream.format(sink).options(**(sink_options or {}))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 # ---------------------------------------------------------------- counts and trends
 
 def message_counts_job(length: str = WINDOW) -> WindowedJob:

@@ -320,6 +320,22 @@ def test_watermarked_trends_drop_late_records_and_end_whole(spark, tmp_out):
     assert ranked() == {(0, 1, "#a", 1), (10, 1, "#b", 3), (10, 2, "#c", 2)}
 
 
+def test_english_messages_are_published_once_across_restarts(spark, tmp_out):
+    topic, out = os.path.join(tmp_out, "topic"), os.path.join(tmp_out, "published")
+    rows = _records()
+    broken = (9, 1, rows[0][2], '{"id": 9,\n "user": {"id": 1},\r\n "languageCode": "en"}')  # made up
+
+    def publish():
+        jobs.publish_english_stream(spark, topic, os.path.join(tmp_out, "checkpoint"), sink_options={"path": out},
+                                    options={"recursiveFileLookup": "true"}, table=None)
+        return sorted(json.loads(r["value"])["id"] for r in spark.read.text(out).collect())
+
+    _write_records(spark, topic, rows[:5], "part1")
+    assert publish() == [1, 1, 2]
+    _write_records(spark, topic, [*rows[5:], broken], "part2")
+    assert publish() == [1, 1, 2, 9]
+
+
 def test_live_ingest_restart_keeps_stored_documents(spark, tmp_out):
     """A restarted ingest adds only new ids; a copy delivered later never changes a stored document."""
     topic = os.path.join(tmp_out, "topic")
