@@ -8,6 +8,7 @@ the passage around each hit.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import ahocorasick
@@ -81,18 +82,20 @@ class ItemSearch:
     def matches(self, text: str) -> dict[int, int]:
         """Distance by item number of the items that the plain text holds."""
         found: dict[int, int] = {}
+        # a passage verified for one start covers the next few starts, but none before it
         tried: dict[int, int] = {}
+        tried_by_piece: dict[tuple[int, int], int] = {}
         for end, (length, places) in self.automaton.iter(text):
             for number, offset in places:
                 item, start = self.items[number], end + 1 - length - offset
-                if found.get(number) == 0 or start <= tried.get(number, -1 - item.size):
+                if (found.get(number) == 0 or 0 <= start - tried.get(number, -math.inf) <= item.edits
+                        or start - tried_by_piece.get((number, offset), -math.inf) <= item.edits):
                     continue
                 if text.startswith(item.text, max(start, 0)):
                     found[number] = 0
                     continue
-                # up to so many characters on, the verified passage covers this start as well
                 slack = 2 * item.edits
-                tried[number] = start + item.edits
+                tried[number] = tried_by_piece[number, offset] = start
                 distance = item.distance(text[max(start - item.edits, 0):start + item.size + slack])
                 if distance <= item.edits:
                     found[number] = min(distance, found.get(number, distance))

@@ -1,4 +1,4 @@
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from postlens.llm import decontaminate as dc
@@ -23,6 +23,7 @@ def test_bit_parallel_distance(item, text):
 
 
 @settings(max_examples=300, deadline=None)
+@example("bbbbbb", "bbabbb", 0.25)
 @given(st.text("ab", min_size=4, max_size=14), st.text("ab", max_size=40), st.sampled_from([0.1, 0.25]))
 def test_search_misses_no_close_copy(item, text, rate):
     found = dc.ItemSearch([(0, item)], rate).matches(text)
