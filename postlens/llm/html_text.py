@@ -34,6 +34,8 @@ _CONTAINERS = frozenset("html head body main article section div header footer n
                         "tr td th ul ol dl menu figure blockquote details dialog center".split())
 _OUTSIDE = frozenset("head nav footer aside form menu dialog".split())
 _VOID = frozenset(("hr",))
+#: Elements that hold the article; their classes tell of the page's layout, as in <body class="has-sidebar">.
+_HOLDERS = frozenset("html body main article".split())
 #: Words in class, id or role that mark what does not belong to the article.
 _MARKS = re.compile(
     r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|comments?|disqus|replies|"
@@ -97,6 +99,8 @@ def page_blocks(html: str) -> list[Block]:
             _, path, outside, article = stack[-1]
             attributes = match["attributes"]
             names = " ".join(filter(None, (x for found in _NAMES.findall(attributes) for x in found))) if attributes else ""
+            if tag in _HOLDERS and not (tag == "article" and any(x[0] == tag for x in stack)):
+                names = ""  # but an article inside another one can be a comment
             outside = (outside or tag in _OUTSIDE or bool(_MARKS.search(names))
                        or not article and (tag == "header" or bool(_TOP.search(names))))
             if tag in _CONTAINERS and not article:

@@ -23,3 +23,9 @@ def test_host_path_wins_over_the_page():
     blocks = page_blocks("<div class=a1><p>short</p></div><div class=b><p>much longer text in another place</p></div>")
     assert text_below(blocks, "/div.a#") == "short"
     assert text_below(blocks, None) == text_below(blocks, "/none") == "much longer text in another place"
+
+
+def test_layout_classes_do_not_drop_the_article():
+    page = """<html class="no-cookies"><body class="post has-sidebar has-header"><div class="sidebar">Aside</div><main id="search">
+        <article class="post share"><p>Body text</p><article class="comment"><p>Nice post!</p></article></article></main></body></html>"""
+    assert text_below(page_blocks(page), None) == "Body text"
