@@ -1,9 +1,11 @@
 """Main text of web pages by consensus paths of their hosts.
 
 Pages of one host share templates. Every page scores its containers by the
-text that is not in links; containers are named by the tags and classes that
-lead to them, with digits generalised. The scores are votes: the path with the
-most of them wins for the host, and each page gives the text below that path.
+text in and below them that is not in links; containers are named by the tags
+and classes that lead to them, with digits generalised. The scores are votes:
+the deepest path that holds nearly all of the host's text wins, and each page
+gives the text below that path. An article spread over several containers so
+stays whole.
 """
 
 from __future__ import annotations
@@ -44,6 +46,12 @@ _MARKS = re.compile(
 _TOP = re.compile(r"(?<![a-z])(header|masthead)(?![a-z])", re.I)
 
 
+#: Share of a host's text that the chosen path holds at least.
+NEARLY_ALL = 0.95
+#: A page's text outside a path is no loss up to this length: a label or a date.
+LABEL_CHARS = 20
+
+
 class Block(NamedTuple):
     """A block of text, the path of its container and its characters outside links."""
 
@@ -105,7 +113,7 @@ def page_blocks(html: str) -> list[Block]:
                        or not article and (tag == "header" or bool(_TOP.search(names))))
             if tag in _CONTAINERS and not article:
                 named = _CLASS.search(attributes)
-                path += "/" + tag + ("." + re.sub(r"\d+", "#", named[1]) if named else "")
+                path += "/" + tag + ("." + re.sub(r"\d+", "#", named[1]).replace("/", "|") if named else "")
             stack.append((tag, path, outside, article or tag in ("article", "main")))
     take(html[at:])
     close_block()
@@ -113,20 +121,33 @@ def page_blocks(html: str) -> list[Block]:
 
 
 def path_scores(blocks: list[Block]) -> dict[str, int]:
-    """Votes of a page: characters outside links by container path."""
-    scores: dict[str, int] = defaultdict(int)
+    """Votes of a page: characters outside links in and below each container path; "" has them all."""
+    own: dict[str, int] = defaultdict(int)
     for block in blocks:
-        scores[block.path] += block.plain
-    return {path: score for path, score in scores.items() if score > 0}
+        own[block.path] += max(block.plain, 0)
+    scores: dict[str, int] = defaultdict(int)
+    for path, score in own.items():
+        while score:
+            scores[path] += score
+            if not path:
+                break
+            path = path.rpartition("/")[0]
+    total = scores.get("", 0)
+    return {path: total if total - score <= min(LABEL_CHARS, score - 1) else score for path, score in scores.items()}
+
+
+def best_path(scores: dict[str, int]) -> str | None:
+    """Deepest path that holds nearly all text; paths that do lie below each other."""
+    return max((p for p, score in scores.items() if score >= NEARLY_ALL * scores[""]), key=len, default=None)
 
 
 def text_below(blocks: list[Block], path: str | None) -> str:
     """Text of the blocks below a path, or below the page's own best path if there are none."""
     found = [b.text for b in blocks if path is not None and (b.path == path or b.path.startswith(path + "/"))]
     if not found and blocks:
-        scores = path_scores(blocks)
-        if scores:
-            return text_below(blocks, min(scores, key=lambda p: (-scores[p], p)))
+        best = best_path(path_scores(blocks))
+        if best is not None:
+            return text_below(blocks, best)
     return "\n\n".join(found)
 
 
@@ -165,8 +186,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
     votes = hosted.select("host", "html").mapInArrow(_votes, "host string, path string, score long")
-    paths = (votes.groupBy("host", "path").agg(F.sum("score").alias("score"))
-             .groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path")))
+    scores = votes.groupBy("host", "path").agg(F.sum("score").alias("score"))
+    totals = scores.groupBy("host").agg(F.max("score").alias("total"))
+    paths = (scores.join(totals, "host").where(F.col("score") >= NEARLY_ALL * F.col("total"))
+             .groupBy("host").agg(F.max_by("path", F.length("path")).alias("path")))
     return hosted.join(paths, "host", "left").mapInArrow(_extract, "page_id long, url string, text string")
 
 

@@ -29,3 +29,13 @@ def test_layout_classes_do_not_drop_the_article():
     page = """<html class="no-cookies"><body class="post has-sidebar has-header"><div class="sidebar">Aside</div><main id="search">
         <article class="post share"><p>Body text</p><article class="comment"><p>Nice post!</p></article></article></main></body></html>"""
     assert text_below(page_blocks(page), None) == "Body text"
+
+
+def test_article_over_several_containers_stays_whole(spark):
+    parts = ["Opening words of the article. " * 3, "The long middle part of it. " * 20, "And what follows at the end. " * 5]
+    page = "<body><div class=page><div class=intro><p>{}</p></div><div class=text><p>{}</p></div><div class=more><p>{}</p></div></div><div>3 May</div>"
+    table = "<body><div class=page><p>{}</p><table>" + "<tr><td>{}</td></tr>" + "</table><p>{}</p></div>"
+    rows = [(1, "http://a.example/1", page.format(*parts)), (2, "http://a.example/2", page.format(*parts)),
+            (3, "http://b.example/1", table.format(*parts))]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == ["\n\n".join(x.strip() for x in parts)] * 3
