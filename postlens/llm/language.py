@@ -3,7 +3,8 @@
 A suffix automaton of labelled text per language recognises every substring
 of it. A text is cut greedily into the longest phrases that the automaton
 knows; the fewer phrases per letter a language needs, the closer its text. The
-automata run as tables over many stretches of text at once.
+automata run as one sparse table over many stretches of text at once, in which
+every letter of the samples counts, whatever its script.
 """
 
 from __future__ import annotations
@@ -22,10 +23,7 @@ UNKNOWN = "und"
 #: Bounds of the sample that a language's automaton is built from.
 SAMPLE_TEXTS = 200
 SAMPLE_CHARS = 24_000
-#: Symbol 0 is a gap between words, the last one any letter that the samples lack.
-ALPHABET = 64
 STRETCH = 512
-_PHRASE_END = 1 << 30
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -73,34 +71,54 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return moves
 
 
-def parsing_table(symbols: list[int]) -> np.ndarray:
-    """Next state by state and symbol; where no phrase goes on, the next one starts and is marked."""
-    moves = suffix_automaton(symbols)
-    table = np.full((len(moves), ALPHABET), -1, dtype=np.int32)
-    for state, known in enumerate(moves):
-        table[state, list(known)] = list(known.values())
-    restart = np.where(table[0] < 0, 0, table[0]) | _PHRASE_END
-    return np.where(table < 0, restart, table).astype(np.int32)
+def _packed(moves: list[dict[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Transitions in one table: the move of a state by a symbol is at (offset of the state + symbol) modulo its size.
+
+    Returns the offsets, and the owner and the next state of every place. The
+    table has a place free for each one taken, and more places than symbols.
+    """
+    size = 1 << (2 * sum(map(len, moves))).bit_length()
+    offsets, owner, following = np.zeros(len(moves), np.int32), [-1] * size, [0] * size
+    at = 0
+    for state in sorted(range(len(moves)), key=lambda x: -len(moves[x])):
+        known = moves[state]
+        while any(owner[(at + symbol) % size] >= 0 for symbol in known):
+            at += 1
+        offsets[state] = at % size
+        for symbol, target in known.items():
+            owner[(at + symbol) % size], following[(at + symbol) % size] = state, target
+    return offsets, np.array(owner, np.int32), np.array(following, np.int32)
 
 
 class LanguageModel:
-    """Parsing tables of all languages and the letters that they tell apart."""
+    """Automata of all languages in one table.
+
+    Symbol 0 is a gap between words, each letter of the samples has its own,
+    and the last one is any letter that the samples lack.
+    """
 
     def __init__(self, samples: dict[str, list[np.ndarray]]):
-        codes, counts = np.unique(np.concatenate([x for s in samples.values() for x in s] or [np.zeros(0, np.uint32)]),
-                                  return_counts=True)
-        common = codes[np.lexsort((codes, -counts))]
-        common = common[common != 0][:ALPHABET - 2]
-        self.number = np.where(_LETTER, ALPHABET - 1, 0).astype(np.uint8)
-        self.number[common] = np.arange(1, len(common) + 1)
+        letters = np.unique(np.concatenate([x for s in samples.values() for x in s] or [np.zeros(0, np.uint32)]))
+        letters = letters[letters != 0]
+        self.number = np.where(_LETTER, len(letters) + 1, 0).astype(np.int32)
+        self.number[letters] = np.arange(1, len(letters) + 1)
         self.languages = sorted(samples)
-        tables = [parsing_table(self.number[np.concatenate(samples[x])].tolist()) for x in self.languages]
-        starts = np.cumsum([0, *(len(t) for t in tables)])[:-1]
-        self.roots = starts.astype(np.int32)
-        self.table = np.concatenate([t + s for t, s in zip(tables, starts, strict=True)]).astype(np.int32).ravel() if tables else None
+        moves: list[dict[int, int]] = []
+        roots = []
+        for language in self.languages:
+            first = len(moves)
+            roots.append(first)
+            moves += [{symbol: first + target for symbol, target in known.items()}
+                      for known in suffix_automaton(self.number[np.concatenate(samples[language])].tolist())]
+        self.roots = np.array(roots, dtype=np.int32)
+        #: State by symbol and language after the first symbol of a phrase.
+        self.begin = np.repeat(self.roots[None, :], len(letters) + 2, axis=0)
+        for k, root in enumerate(roots):
+            self.begin[list(moves[root]), k] = list(moves[root].values())
+        self.offsets, self.owner, self.following = _packed(moves)
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Phrases that each text needs in each language."""
+        """Phrases that each text needs in each language; a letter that a language lacks costs two."""
         lengths = np.array([len(x) for x in texts])
         symbols = self.number[np.concatenate(texts)]
         parts = -(-lengths // STRETCH)
@@ -114,9 +132,12 @@ class LanguageModel:
         ends = np.ones(states.shape, dtype=np.int32)
         active = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), side="left")
         for step, n in enumerate(active.tolist()):
-            moved = self.table[states[:n] * ALPHABET + symbols[starts[:n] + step][:, None]]
-            ends[:n] += moved >> 30
-            states[:n] = moved & (_PHRASE_END - 1)
+            symbol, state = symbols[starts[:n] + step], states[:n]
+            place = self.offsets[state] + symbol[:, None] & len(self.owner) - 1
+            over = self.owner[place] != state
+            begin = self.begin[symbol]
+            ends[:n] += over * (1 + (begin == self.roots))
+            states[:n] = np.where(over, begin, self.following[place])
         total = np.zeros((len(texts), len(self.languages)), dtype=np.int64)
         np.add.at(total, owner[order], ends)
         return total
