@@ -32,13 +32,22 @@ class Rule(NamedTuple):
     group: int = 0
 
 
+#: A private key from its BEGIN line to its END line. Without an END line, it goes to the end of the base64 lines, of
+#: which the last may be short. The lines may be quoted or indented, and their breaks written as backslash and n.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\+[nr])*+[A-Za-z-]++:\x20[^\n\\]*+)*+"
+    r"(?:(?:\\+[nr]|[^A-Za-z0-9/=\\-]){1,40}[A-Za-z0-9+/]{32,}+={0,2})+"
+    r"(?:[\x20\r]*(?:\n|\\+n)[\x20\t>]*[A-Za-z0-9+/]++={0,2}(?=[\x20\t\r]*(?:[\n\\\"'<`]|\Z)))?)?")
+
 RULES = (
     Rule("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]+", 16),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 20),
+    Rule("private_key", _PRIVATE_KEY, 20),
 )
 
 #: A query is a list of clauses that must all hold; a clause is a set of
