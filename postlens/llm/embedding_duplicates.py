@@ -36,7 +36,7 @@ PART_ENTRIES = 1 << 20
 #: A slice of visitors is this many times as large as a part.
 SLICE_PARTS = 4
 MOST_HALVINGS = 12
-TILE = 2048
+TILE = 512
 #: Rotated vectors are compared in whole steps of 1/STEPS, in which single precision is exact.
 STEPS = 2048
 
@@ -84,27 +84,41 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def _close(a: np.ndarray, b: np.ndarray, reach: float) -> np.ndarray:
-    """Which rows of a and b have a squared distance of at most reach; exact for whole coordinates."""
-    half_a, half_b = (a * a).sum(axis=1) / 2, (b * b).sum(axis=1) / 2
-    return a @ b.T - half_b >= (half_a - np.float32(reach / 2))[:, None]
+def _sides(places: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Two forms of some whole coordinates: left @ right.T >= 0 where the squared distance is at most reach.
 
-
-def _linked(blocks: Blocks, b: int, ours: tuple, theirs: tuple) -> np.ndarray | None:
-    """Pairs that this block is the first to find and whose cosine is large enough."""
-    (our_unit, our_place), (their_unit, their_place) = ours, theirs
-    close = _close(blocks.block(our_place, b), blocks.block(their_place, b), blocks.reach[b])
-    if not close.any():
-        return None
-    rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-    found = close[np.ix_(rows, columns)] & (our_unit[rows] @ their_unit[columns].T >= blocks.cosine)
-    for earlier in range(b):
-        found &= ~_close(blocks.block(our_place[rows], earlier), blocks.block(their_place[columns], earlier), blocks.reach[earlier])
-    if not found.any():
-        return None
-    linked = np.zeros(close.shape, dtype=bool)
-    linked[np.ix_(rows, columns)] = found
-    return linked
+    All terms are multiples of a half and small enough for single precision,
+    so the sign is exact, in whichever task and order the sum is taken.
+    """
+    half, one = (places * places).sum(axis=1, keepdims=True) / 2, np.ones((len(places), 1), dtype=np.float32)
+    return np.hstack([places, one, np.float32(reach / 2) - half]), np.hstack([places, -half, one])
+
+
+class _Group:
+    """The vectors of one task and their coordinates in each block up to the task's own."""
+
+    def __init__(self, blocks: Blocks, b: int, vectors: np.ndarray):
+        places = np.vstack([blocks.rotated(unit(vectors[i:i + TILE])) for i in range(0, len(vectors), TILE)])
+        self.vectors, self.cosine = vectors, blocks.cosine
+        self.left, self.right = _sides(blocks.block(places, b), blocks.reach[b])
+        self.earlier = [_sides(blocks.block(places, i), blocks.reach[i]) for i in range(b)]
+
+    def linked(self, ours: slice, theirs: slice) -> np.ndarray | None:
+        """Pairs that this block is the first to find and whose cosine is large enough; None if there are none."""
+        near = self.left[ours] @ self.right[theirs].T
+        if near.max() < 0:
+            return None
+        close = near >= 0
+        rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        a, b = ours.start + rows, theirs.start + columns
+        found = close[np.ix_(rows, columns)] & (unit(self.vectors[a]) @ unit(self.vectors[b]).T >= self.cosine)
+        for left, right in self.earlier:
+            found &= left[a] @ right[b].T < 0
+        if not found.any():
+            return None
+        linked = np.zeros(close.shape, dtype=bool)
+        linked[np.ix_(rows, columns)] = found
+        return linked
 
 
 def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,18 +168,13 @@ def _deal(blocks: Blocks, length: int, halvings: int, parts: np.ndarray, slices:
 
 def _compare(blocks: Blocks, length: int, starts: np.ndarray, slices: int):
     """Arrow mapper that links the vectors of each task: (a, b, n_links), b connected to a."""
-    def links(ids, copies, vectors, b: int, homes: int, inside: bool) -> Iterator[pa.RecordBatch]:
-        def ready(lo: int, hi: int) -> tuple:
-            u = unit(matrix(vectors.slice(lo, hi - lo), length))
-            return u, blocks.rotated(u)
-
+    def links(ids: np.ndarray, copies: np.ndarray, group: _Group, homes: int, inside: bool) -> Iterator[pa.RecordBatch]:
         for lo in range(0, homes, TILE):
             hi = min(lo + TILE, homes)
-            ours = ready(lo, hi)
             own = range(lo, homes, TILE) if inside else []
             for at in [*own, *range(homes, len(ids), TILE)]:
                 end = min(at + TILE, homes if at < homes else len(ids))
-                linked = _linked(blocks, b, ours, ours if at == lo else ready(at, end))
+                linked = group.linked(slice(lo, hi), slice(at, end))
                 if linked is None:
                     continue
                 if at == lo:  # rows and columns are the same vectors
@@ -188,8 +197,8 @@ def _compare(blocks: Blocks, length: int, starts: np.ndarray, slices: int):
                 b = int(np.searchsorted(starts, tasks[lo] // slices, side="right")) - 1
                 homes = int(np.sum(~np.asarray(rows["visits"])))
                 # vectors at home in one part meet in its first slice
-                yield from links(np.asarray(rows["id"]), np.asarray(rows["copies"]), rows["vector"].chunk(0), b, homes,
-                                 tasks[lo] % slices == 0)
+                vectors = _Group(blocks, b, matrix(rows["vector"].chunk(0), length))
+                yield from links(np.asarray(rows["id"]), np.asarray(rows["copies"]), vectors, homes, tasks[lo] % slices == 0)
     return compare
 
 
