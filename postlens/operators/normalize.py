@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from postlens.functions.text import pack_tags, unpack_tags
 from postlens.schemas import ARCHIVE_LINE_JSON, LIVE_MESSAGE_JSON
@@ -26,22 +27,24 @@ MISSING_FIELDS = "missing_fields"
 
 
 def _entity_tags(entity_list) -> F.Column:
-    """Texts of a hashtag entity list, null and empty texts dropped, order kept."""
-    texts = F.transform(F.coalesce(entity_list, F.array().cast("array<struct<text:string>>")),
-                        lambda e: e["text"])
+    """Texts of a hashtag entity list, order kept; entries without a text are left out."""
+    texts = F.transform(F.coalesce(entity_list, F.array().cast("array<string>")),
+                        lambda e: F.get_json_object(e, "$.text"))
     return F.filter(texts, lambda t: t.isNotNull() & (t != ""))
 
 
-def is_json_object(text: str) -> F.Column:
-    """True for text that is one JSON object and nothing else.
+def parse_object(df: DataFrame, text: str, schema: StructType, name: str) -> DataFrame:
+    """Add the fields of a JSON object as column ``name``, null unless the text is one object and nothing else.
 
-    Inside brackets the text must parse as a list of one element: this also
-    refuses what the lenient record parser lets pass, such as text after the
-    object, a second object, single quotes or raw control characters.
+    The record parser stops at the end of the first value. So the text is
+    parsed as the first entry of a list that a marker ends: whatever follows
+    the object keeps the marker from being the second and last entry. Single
+    quotes and raw control characters are refused; repeated keys are not.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
-    return F.coalesce(listed.isNotNull() & F.try_variant_get(listed, "$[1]", "string").isNull()
-                      & F.json_object_keys(F.col(text)).isNotNull(), F.lit(False))
+    marked = ArrayType(StructType([*schema.fields, StructField("_end", BooleanType())]))
+    listed = F.from_json(F.concat(F.lit("["), F.col(text), F.lit(',{"_end":true}]')), marked, {"allowSingleQuotes": "false"})
+    alone = (F.size("_listed") == 2) & F.get("_listed", F.lit(1))["_end"]
+    return df.withColumn("_listed", listed).withColumn(name, F.when(alone, F.get("_listed", F.lit(0)))).drop("_listed")
 
 
 # ---------------------------------------------------------------- live messages
@@ -52,23 +55,25 @@ def parse_live(messages: DataFrame, value_col: str = "value") -> DataFrame:
     A record yields a live post when its value parses as a JSON object with
     an integer ``id`` and a ``user`` object.
     """
-    msg = F.from_json(F.col(value_col), LIVE_MESSAGE_JSON)
-    return (messages.withColumn("msg", msg)
-            .withColumn("is_post", F.coalesce(F.col("msg.id").isNotNull()
-                                              & F.col("msg.user").isNotNull()
-                                              & is_json_object(value_col), F.lit(False))))
+    parsed = parse_object(messages, value_col, LIVE_MESSAGE_JSON, "msg")
+    return parsed.withColumn("is_post", F.col("msg.id").isNotNull() & F.col("msg.user").isNotNull())
 
 
 def live_posts(messages: DataFrame) -> DataFrame:
-    """Flat live posts from records, one per record that yields a post.
+    """Flat live posts from records, one per record that yields a post (see ``flat_live_posts``)."""
+    return flat_live_posts(parse_live(messages).drop("value"))
+
+
+def flat_live_posts(parsed: DataFrame) -> DataFrame:
+    """Flat live posts from parsed records; the record's other columns stay in front.
 
     Defaults: missing text, name and screen name are ``""``, a missing
     location is ``"Unkown"``, missing counts are 0. ``retweet_count`` is the
     retweeted original's count, 0 for an original post; the message's own
     count is never used.
     """
-    keep = [c for c in messages.columns if c != "value"]
-    parsed = parse_live(messages).where("is_post")
+    keep = [c for c in parsed.columns if c not in ("msg", "is_post")]
+    parsed = parsed.where("is_post")
     m = F.col("msg")
     retweets = F.when(m["retweetedStatus"].isNotNull(),
                       F.coalesce(m["retweetedStatus"]["retweetCount"], F.lit(0))).otherwise(F.lit(0))
@@ -95,7 +100,7 @@ def message_rejects(messages: DataFrame) -> DataFrame:
     object without an integer id or a user object.
     """
     parsed = parse_live(messages).where(~F.col("is_post"))
-    reason = F.when(is_json_object("value"), F.lit(MISSING_FIELDS)).otherwise(F.lit(MALFORMED))
+    reason = F.when(F.col("msg").isNotNull(), F.lit(MISSING_FIELDS)).otherwise(F.lit(MALFORMED))
     return parsed.select("msg_partition", "msg_offset", "arrival_ts",
                          reason.alias("reason"), "value")
 
@@ -172,11 +177,10 @@ def parse_archive(lines: DataFrame, line_col: str = "line") -> DataFrame:
     A line yields a post when it is a JSON object with an integer id, a
     non-null text, a user object with an integer id and a hashtag list.
     """
-    rec = F.from_json(F.col(line_col), ARCHIVE_LINE_JSON)
     ok = (F.col("rec.id").isNotNull() & F.col("rec.text").isNotNull()
           & F.col("rec.user").isNotNull() & F.col("rec.user.id").isNotNull()
-          & F.col("rec.entities.hashtags").isNotNull() & is_json_object(line_col))
-    return lines.withColumn("rec", rec).withColumn("is_post", F.coalesce(ok, F.lit(False)))
+          & F.col("rec.entities.hashtags").isNotNull())
+    return parse_object(lines, line_col, ARCHIVE_LINE_JSON, "rec").withColumn("is_post", ok)
 
 
 def archive_posts(lines: DataFrame) -> DataFrame:
@@ -207,12 +211,12 @@ def archive_posts(lines: DataFrame) -> DataFrame:
 def archive_rejects(lines: DataFrame) -> DataFrame:
     """Archive lines that yield no post, with a reason (see ``message_rejects``)."""
     parsed = parse_archive(lines).where(~F.col("is_post"))
-    reason = F.when(is_json_object("line"), F.lit(MISSING_FIELDS)).otherwise(F.lit(MALFORMED))
+    reason = F.when(F.col("rec").isNotNull(), F.lit(MISSING_FIELDS)).otherwise(F.lit(MALFORMED))
     return parsed.select("file_path", "line_no", reason.alias("reason"), "line")
 
 
 __all__ = [
     "MALFORMED", "MISSING_FIELDS", "UNKNOWN_LOCATION", "archive_posts", "archive_rejects",
     "drop_userless", "filter_language", "followers_from_text", "from_documents", "live_posts",
-    "message_rejects", "parse_archive", "parse_live", "to_documents",
+    "flat_live_posts", "message_rejects", "parse_archive", "parse_live", "parse_object", "to_documents",
 ]

@@ -19,7 +19,8 @@ _LIVE_USER = T.StructType([
 ])
 
 _LIVE_ENTITIES = T.StructType([
-    T.StructField("hashTags", T.ArrayType(T.StructType([T.StructField("text", T.StringType())]))),
+    # entries are kept as text and read one by one, so that a bad one costs no other
+    T.StructField("hashTags", T.ArrayType(T.StringType())),
 ])
 
 # The fields of one live message that the jobs read. Field names follow the
@@ -41,7 +42,7 @@ ARCHIVE_LINE_JSON = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("text", T.StringType()),
     T.StructField("entities", T.StructType([
-        T.StructField("hashtags", T.ArrayType(T.StructType([T.StructField("text", T.StringType())]))),
+        T.StructField("hashtags", T.ArrayType(T.StringType())),
     ])),
     T.StructField("user", T.StructType([
         T.StructField("id", T.LongType()),

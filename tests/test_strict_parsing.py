@@ -9,7 +9,7 @@ from postlens.operators.training import train_weight_table
 
 GOOD = '{"id": 7, "text": "hi", "user": {"id": 1}}'
 # deliberately corrupted messages
-BAD = [GOOD + " junk", GOOD + GOOD, GOOD + ", " + GOOD, GOOD.replace('"', "'"), GOOD.replace("hi", "h\ti"), "[1]", "", None]
+BAD = [GOOD + " junk", GOOD + GOOD, GOOD + ", " + GOOD, GOOD + ", null", GOOD + "]", GOOD + "}", GOOD[:-2], "null", GOOD.replace('"', "'"), GOOD.replace("hi", "h\ti"), "[1]", "", None]
 
 
 def test_only_single_json_objects_are_messages(spark):
@@ -28,6 +28,14 @@ def test_only_single_json_objects_are_archive_lines(spark):
     assert {r.reason for r in normalize.archive_rejects(lines).collect()} == {"malformed"}
 
 
+def test_repeated_keys_and_bad_tags_cost_no_post(spark):
+    tags = '"entities": {"hashTags": [{"text": "a"}, 5, null, {"text": "\\u00e8 \\"b"}, {"text": null}, {"text": ""}, {}, {"text": "a"}]}'
+    values = [GOOD[:-1] + ', "source": {"x": 1, "x": 2}, ' + tags + "}", GOOD[:-1] + ', "entities": {"hashTags": {"text": "a"}}}']
+    rows = [(0, i, datetime(2026, 3, 2), v) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, "msg_partition int, msg_offset long, arrival_ts timestamp, value string")
+    assert {r.msg_offset: r.hashtags for r in normalize.live_posts(records).collect()} == {0: ["a", 'è "b', "a"], 1: []}
+
+
 def test_follower_fractions_are_dropped(spark):
     texts = ["12.9999999", "0.9999999", " 12", "12.0", "-3.99999999", None, "many"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
