@@ -8,14 +8,24 @@ from pyspark.sql import functions as F
 from postlens.schemas import DOCUMENT_SCHEMA
 
 
+def _on_file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it knows it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists, through the Hadoop file system of the path."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _on_file_system(spark, path)
     return fs.exists(hpath)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder, the mark of a finished step."""
+    fs, hpath = _on_file_system(spark, path)
+    fs.mkdirs(hpath)
+
+
 def read_documents_or_empty(spark: SparkSession, path: str) -> DataFrame:
     """Documents stored at ``path``, or an empty frame when nothing is there yet."""
     if path_exists(spark, path):

@@ -3,20 +3,20 @@
 Each micro-batch is cut to the columns the job needs, and copies of a
 record (same partition and offset) are dropped: within the batch by a hash
 distinct, across batches by the record keys filed under
-``keys/hour_id=.../batch_id=...``. Copies share their record time, so only
-the keys of the hours a batch touches are read, and no state grows with the
+``keys/span=.../batch_id=...``. Copies share their record time, so only
+the keys of the five-minute spans a batch touches are read, and no state grows with the
 life of the query. The batch is then reduced to *partial* aggregates per
 window (counts, or mergeable sketches), written
-under ``parts/hour_id=.../batch_id=...`` with dynamic partition overwrite,
-so a replayed batch replaces its own output instead of adding to it. The hours
+under ``parts/span=.../batch_id=...`` with dynamic partition overwrite,
+so a replayed batch replaces its own output instead of adding to it. The spans
 the batch touched are then re-finalised from their own parts and written to
-``final/hour_id=...`` (or ``final/window_id=...`` for jobs whose output is
+``final/span=...`` (or ``final/window_id=...`` for jobs whose output is
 read a window at a time), again replacing only those folders.
 
-Filing the parts by hour rather than by window keeps a backfill batch, which
-touches thousands of 15-second windows, from committing thousands of
-folders; the rows are still spread over tasks by window, so a busy hour is
-written by many tasks.
+Filing the parts by span rather than by window keeps a backfill batch, which
+touches thousands of 15-second windows, from committing a folder for each;
+the rows are still spread over tasks by window, so a busy span is written by
+many tasks.
 
 Every record counts whatever its delay, so after the stream has consumed
 the topic the final table equals a batch run over it. Restarting on the
@@ -38,14 +38,15 @@ from postlens.sources.tables import MESSAGES
 
 WINDOW = "15 seconds"
 
-# Parts and final rows are filed by the hour (epoch seconds) their window starts in.
-SPAN_SECONDS = 3600
+# Keys, parts and final rows are filed by the five minutes (epoch seconds) their window starts in.
+# A batch re-reads the spans it touches, so this bounds its work however long the stream has run.
+SPAN_SECONDS = 300
 
-KEY_SCHEMA = "msg_partition int, msg_offset bigint, hour_id bigint, batch_id bigint"
+KEY_SCHEMA = "msg_partition int, msg_offset bigint, span bigint, batch_id bigint"
 
 
 def span_id(window_id) -> F.Column:
-    """Start of the hour holding a window start given in epoch seconds."""
+    """Start of the span holding a window start given in epoch seconds."""
     c = F.col(window_id) if isinstance(window_id, str) else window_id
     return c - F.pmod(c, F.lit(SPAN_SECONDS))
 
@@ -65,31 +66,31 @@ def with_window(df: DataFrame, length: str = WINDOW, slide: str | None = None,
             .drop("_w"))
 
 
-def _record_hour() -> F.Column:
+def record_span() -> F.Column:
     return span_id(F.unix_seconds("arrival_ts"))
 
 
-def _hours(rows: DataFrame) -> list[int]:
-    return [r["hour_id"] for r in rows.select("hour_id").distinct().collect()]
+def spans_of(rows: DataFrame) -> list[int]:
+    return [r["span"] for r in rows.select("span").distinct().collect()]
 
 
-def _file_by_hour(rows: DataFrame, folder: str) -> None:
+def file_by_span(rows: DataFrame, folder: str) -> None:
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour_id", "batch_id").parquet(folder))
+     .partitionBy("span", "batch_id").parquet(folder))
 
 
-def _read_hours(spark: SparkSession, folder: str, hours: list[int], schema) -> DataFrame:
-    """Rows filed under some hours; folders of other hours are not even listed."""
-    paths = [p for p in (f"{folder}/hour_id={h}" for h in hours) if path_exists(spark, p)]
+def read_spans(spark: SparkSession, folder: str, spans: list[int], schema) -> DataFrame:
+    """Rows filed under some spans; folders of other spans are not even listed."""
+    paths = [p for p in (f"{folder}/span={h}" for h in spans) if path_exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
 
 
-def _unseen(rows: DataFrame, keys: str, batch_id: int) -> DataFrame:
+def unseen_records(rows: DataFrame, keys: str, batch_id: int) -> DataFrame:
     """Rows whose record no earlier batch has filed."""
-    hours = _hours(rows.select(_record_hour().alias("hour_id")))
-    seen = _read_hours(rows.sparkSession, keys, hours, KEY_SCHEMA).where(F.col("batch_id") < batch_id)
+    spans = spans_of(rows.select(record_span().alias("span")))
+    seen = read_spans(rows.sparkSession, keys, spans, KEY_SCHEMA).where(F.col("batch_id") < batch_id)
     return rows.join(seen.select(*RECORD_KEY), RECORD_KEY, "left_anti")
 
 
@@ -128,23 +129,23 @@ class WindowedJob:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             rows = self.extract(batch).where("arrival_ts is not null").distinct().persist()
-            fresh = _unseen(rows, keys, batch_id)
-            partial = (self.partial(fresh).withColumn("hour_id", span_id("window_id"))
+            fresh = unseen_records(rows, keys, batch_id)
+            partial = (self.partial(fresh).withColumn("span", span_id("window_id"))
                        .withColumn("batch_id", F.lit(batch_id)).persist())
             try:
-                touched = _hours(partial)
+                touched = spans_of(partial)
                 if not touched:
                     return
-                _file_by_hour(partial.repartition("window_id"), parts)
-                _file_by_hour(fresh.select(*RECORD_KEY, _record_hour().alias("hour_id"),
+                file_by_span(partial.repartition("window_id"), parts)
+                file_by_span(fresh.select(*RECORD_KEY, record_span().alias("span"),
                                            F.lit(batch_id).alias("batch_id")), keys)
             finally:
                 partial.unpersist()
                 rows.unpersist()
-            merged = self.finalize(_read_hours(spark, parts, touched, partial.schema))
-            folder_key = "window_id" if self.final_per_window else "hour_id"
+            merged = self.finalize(read_spans(spark, parts, touched, partial.schema))
+            folder_key = "window_id" if self.final_per_window else "span"
             if not self.final_per_window:
-                merged = merged.withColumn("hour_id", span_id("window_id"))
+                merged = merged.withColumn("span", span_id("window_id"))
             (merged.repartition("window_id").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(folder_key).parquet(final))
