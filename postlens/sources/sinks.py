@@ -20,6 +20,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    fs, hpath = _on_file_system(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make an empty folder, the mark of a finished step."""
     fs, hpath = _on_file_system(spark, path)

@@ -19,6 +19,7 @@ ARCHIVE_LINES = "archive_lines"
 LEXICON = "sentiment_lexicon"
 CLASSES = "sentiment_classes"
 LABELS = "post_labels"
+TIMES = "post_times"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["post_messages", "posts_current", "posts_archive", "archive_lines",
-          "sentiment_lexicon", "sentiment_classes", "post_labels"]
+          "sentiment_lexicon", "sentiment_classes", "post_labels", "post_times"]
 
 
 def data_root() -> str:

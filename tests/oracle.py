@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["post_messages", "posts_current", "posts_archive", "archive_lines",
-          "sentiment_lexicon", "sentiment_classes", "post_labels"]
+          "sentiment_lexicon", "sentiment_classes", "post_labels", "post_times"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
