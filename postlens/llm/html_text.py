@@ -1,11 +1,12 @@
 """Main text of web pages by consensus paths of their hosts.
 
-Pages of one host share templates. Every page scores its containers by the
-text in and below them that is not in links; containers are named by the tags
-and classes that lead to them, with digits generalised. The scores are votes:
-the deepest path that holds nearly all of the host's text wins, and each page
-gives the text below that path. An article spread over several containers so
-stays whole.
+Pages of one host share templates. What a page's tags and class names mark as
+menu, footer, advert and the like is left out at once. The containers of the
+rest are named by the tags and classes that lead to them, with digits
+generalised, and each page votes for its containers by how their text outside
+links compares with that in links. Containers that win over all pages of the host
+make up the article, in page order; the others are menus that no name gives
+away. Nothing else is left out, however short or far from the main text.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.stored import stored
 from postlens.session import table_path
 
 _MARKUP = re.compile(
@@ -27,52 +29,66 @@ _MARKUP = re.compile(
     r"""|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select|button|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
     r"""|</?[a-z][^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_CLASS = re.compile(r"""\bclass\s*=\s*["']?\s*([^\s"'>]+)""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_CLASS = re.compile(r"""(?<![\w-])class\s*=\s*["']?\s*([^\s"'>]+)""", re.I)
 
 #: Elements that begin and end a block of text.
 _LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre address figcaption caption summary hr".split())
 _CONTAINERS = frozenset("html head body main article section div header footer nav aside form fieldset table thead tbody tfoot "
                         "tr td th ul ol dl menu figure blockquote details dialog center".split())
-_OUTSIDE = frozenset("head nav footer aside form menu dialog".split())
+_OUTSIDE = frozenset("head nav footer aside menu dialog".split())
 _VOID = frozenset(("hr",))
 #: Elements that hold the article; their classes tell of the page's layout, as in <body class="has-sidebar">.
 _HOLDERS = frozenset("html body main article".split())
-#: Words in class, id or role that mark what does not belong to the article.
-_MARKS = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|comments?|disqus|replies|"
+#: Containers that a path names; lists, tables and quotes are part of the container around them.
+_NAMED = frozenset("html body main article section div center".split())
+#: Words in a class or role that mark what does not belong to the article.
+_MARK = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|comments?|disqus|replies|"
     r"sidebar|menu|nav|navbar|navigation|breadcrumbs?|pagination|footer|contentinfo|complementary|widget|toolbar|social|"
-    r"share|sharing|related|recommended|newsletter|subscribe|signup|login|search|popup|modal|overlay)(?![a-z])", re.I)
-_TOP = re.compile(r"(?<![a-z])(header|masthead)(?![a-z])", re.I)
+    r"share|sharing|related|recommended|newsletter|subscribe|signup|login|search|popup|modal|overlay")
+_TOP = re.compile(r"header|masthead")
+#: Words that don't change what a mark says: "site-footer" is a footer, but "share-price" is no share button.
+_NEUTRAL = re.compile(
+    r"site|page|main|global|primary|secondary|top|bottom|left|right|box|bar|block|area|section|container|wrapper|wrap|inner|"
+    r"outer|content|list|items?|links?|buttons?|icons?|form|posts?|articles?|module|group|row|col|\d*")
 
 
-#: Share of a host's text that the chosen path holds at least.
-NEARLY_ALL = 0.95
-#: A page's text outside a path is no loss up to this length: a label or a date.
-LABEL_CHARS = 20
+#: A container is a menu if all over the host its links hold this many characters for each one outside them.
+LINKED_PER_PLAIN = 5
+
+
+def _marked(names: str, mark: re.Pattern) -> bool:
+    """Whether a whole class name or role says so, not just a part of it."""
+    for name in names.lower().split():
+        words = re.split(r"[-_]+", name)
+        if any(map(mark.fullmatch, words)) and all(mark.fullmatch(w) or _NEUTRAL.fullmatch(w) for w in words):
+            return True
+    return False
 
 
 class Block(NamedTuple):
-    """A block of text, the path of its container and its characters outside links."""
+    """A block of text, the path of its container, its vote for that container, and the number of its form."""
 
     path: str
     text: str
-    plain: int
+    vote: int
+    form: int
 
 
 def page_blocks(html: str) -> list[Block]:
     """Blocks of text that may belong to the article, in page order."""
     blocks: list[Block] = []
-    # tag, path, outside the article, path ends at an article element
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # tag, path, outside the article, path ends at an article element, number of the form around
+    stack: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]
     parts: list[str] = []
-    linked, links, at = 0, 0, 0
+    linked, links, at, forms = 0, 0, 0, 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(stack[-1][1], text, len(text) - 2 * linked))
+            blocks.append(Block(stack[-1][1], text, LINKED_PER_PLAIN * (len(text) - linked) - linked, stack[-1][4]))
         parts.clear()
         linked = 0
 
@@ -104,59 +120,39 @@ def page_blocks(html: str) -> list[Block]:
                 del stack[1:]
             if tag in _VOID:
                 continue
-            _, path, outside, article = stack[-1]
-            attributes = match["attributes"]
-            names = " ".join(filter(None, (x for found in _NAMES.findall(attributes) for x in found))) if attributes else ""
-            if tag in _HOLDERS and not (tag == "article" and any(x[0] == tag for x in stack)):
-                names = ""  # but an article inside another one can be a comment
-            outside = (outside or tag in _OUTSIDE or bool(_MARKS.search(names))
-                       or not article and (tag == "header" or bool(_TOP.search(names))))
-            if tag in _CONTAINERS and not article:
-                named = _CLASS.search(attributes)
+            _, path, outside, article, form = stack[-1]
+            names = ""
+            if tag not in _HOLDERS and (tag in _CONTAINERS or tag == "li") or tag == "article" and any(x[0] == tag for x in stack):
+                names = " ".join(x for found in _NAMES.findall(match["attributes"]) for x in found)  # an inner article can be a comment
+            outside = (outside or tag in _OUTSIDE or _marked(names, _MARK)
+                       or not article and (tag == "header" or _marked(names, _TOP)))
+            if tag == "form" and not form:
+                forms += 1
+                form = forms
+            if tag in _NAMED and not article:
+                named = _CLASS.search(match["attributes"])
                 path += "/" + tag + ("." + re.sub(r"\d+", "#", named[1]).replace("/", "|") if named else "")
-            stack.append((tag, path, outside, article or tag in ("article", "main")))
+            stack.append((tag, path, outside, article or tag in ("article", "main"), form))
     take(html[at:])
     close_block()
-    return blocks
-
-
-def path_scores(blocks: list[Block]) -> dict[str, int]:
-    """Votes of a page: characters outside links in and below each container path; "" has them all."""
-    own: dict[str, int] = defaultdict(int)
+    # a form belongs to the article only if it is wrapped around the page
+    sizes: dict[int, int] = defaultdict(int)
     for block in blocks:
-        own[block.path] += max(block.plain, 0)
-    scores: dict[str, int] = defaultdict(int)
-    for path, score in own.items():
-        while score:
-            scores[path] += score
-            if not path:
-                break
-            path = path.rpartition("/")[0]
-    total = scores.get("", 0)
-    return {path: total if total - score <= min(LABEL_CHARS, score - 1) else score for path, score in scores.items()}
-
-
-def best_path(scores: dict[str, int]) -> str | None:
-    """Deepest path that holds nearly all text; paths that do lie below each other."""
-    return max((p for p, score in scores.items() if score >= NEARLY_ALL * scores[""]), key=len, default=None)
+        sizes[block.form] += len(block.text)
+    return [b for b in blocks if not b.form or 2 * sizes[b.form] > sum(sizes.values())]
 
 
-def text_below(blocks: list[Block], path: str | None) -> str:
-    """Text of the blocks below a path, or below the page's own best path if there are none."""
-    found = [b.text for b in blocks if path is not None and (b.path == path or b.path.startswith(path + "/"))]
-    if not found and blocks:
-        best = best_path(path_scores(blocks))
-        if best is not None:
-            return text_below(blocks, best)
-    return "\n\n".join(found)
+def article_text(blocks: list[Block], lost: list[str] | None) -> str:
+    """Text of all blocks but those in containers that lost their host's vote."""
+    return "\n\n".join(b.text for b in blocks if b.path not in (lost or ()))
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes: dict[tuple[str, str], int] = defaultdict(int)
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            for path, score in path_scores(page_blocks(html or "")).items():
-                votes[host, path] += score
+            for block in page_blocks(html or ""):
+                votes[host, block.path] += block.vote
         hosts, paths = zip(*votes, strict=True) if votes else ((), ())
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()),
                                           pa.array(votes.values(), pa.int64())], names=["host", "path", "score"])
@@ -164,8 +160,8 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [text_below(page_blocks(html or ""), path)
-                 for html, path in zip(batch.column("html").to_pylist(), batch.column("path").to_pylist(), strict=True)]
+        texts = [article_text(page_blocks(html or ""), lost)
+                 for html, lost in zip(batch.column("html").to_pylist(), batch.column("lost").to_pylist(), strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                          names=["page_id", "url", "text"])
 
@@ -180,17 +176,17 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Takes page_id, url and html. Blocks come in page order with an empty line
     between them; white space inside a block is one space, and character
-    references are decoded. Pages without a host form one group. A page that
-    lacks its host's path gives the text below its own best path. Null or
-    empty pages, and pages without an article, give an empty text.
+    references are decoded. Pages without a host form one group. Null or
+    empty pages, and pages without an article, give an empty text. Repeated
+    rows come back as often as they are given; pages may be of any length.
     """
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
     votes = hosted.select("host", "html").mapInArrow(_votes, "host string, path string, score long")
-    scores = votes.groupBy("host", "path").agg(F.sum("score").alias("score"))
-    totals = scores.groupBy("host").agg(F.max("score").alias("total"))
-    paths = (scores.join(totals, "host").where(F.col("score") >= NEARLY_ALL * F.col("total"))
-             .groupBy("host").agg(F.max_by("path", F.length("path")).alias("path")))
-    return hosted.join(paths, "host", "left").mapInArrow(_extract, "page_id long, url string, text string")
+    lost = (votes.groupBy("host", "path").agg(F.sum("score").alias("score")).where("score <= 0")
+            .groupBy("host").agg(F.collect_list("path").alias("lost")))
+    # once written, the table's size is known; a small one is sent to the pages, not the pages to it
+    return (hosted.join(stored(lost, "lost-paths"), "host", "left")
+            .mapInArrow(_extract, "page_id long, url string, text string"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
