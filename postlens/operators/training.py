@@ -59,7 +59,8 @@ def train_weight_table(rows: DataFrame, reg_param: float = 0.001, max_iter: int
     weights = np.zeros((len(vocab), N_CLASSES), dtype=np.int64)
     weights[:, :n_fit] = np.rint(coef.T * 1000).astype(np.int64)
     biases = np.full(N_CLASSES, ABSENT_CLASS_BIAS, dtype=np.int64)
-    biases[:n_fit] = np.rint(intercept * 1000).astype(np.int64)
+    # a class that all training rows carry has an infinite intercept
+    biases[:n_fit] = np.rint(np.clip(intercept * 1000, ABSENT_CLASS_BIAS, -ABSENT_CLASS_BIAS)).astype(np.int64)
     table = pd.DataFrame(np.vstack([weights, biases[None, :]]).astype(np.int32), columns=WEIGHTS)
     table.insert(0, "token", list(vocab) + [""])
     schema = "token string, " + ", ".join(f"{w} int" for w in WEIGHTS)

@@ -7,15 +7,17 @@ the scored posts, so the posts are scored and shuffled once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.formatting import percent_text
 from postlens.operators import aggregates, dedup, extract, filters, training
-from postlens.operators.sentiment import model_from_weight_table, score_sentiment
+from postlens.operators.sentiment import load_model, model_from_weight_table, score_sentiment
 from postlens.plans import ingest
 from postlens.plans.common import both_periods, sentiment_model, stored_posts
-from postlens.session import work_path
+from postlens.session import ensure_checkpoint_dir, work_path
 from postlens.sources.archive import path_hour, read_archive_lines
 from postlens.sources.tables import CLASSES, LABELS, read_table
 
@@ -383,6 +385,44 @@ def sentiment_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def majority_labels(labels: DataFrame) -> DataFrame:
+    """Each post's most frequent human label, the lowest of equally frequent ones: (id, truth)."""
+    votes = labels.groupBy("post_id", "label").agg(F.count(F.lit(1)).alias("votes"))
+    majority = dedup.first_per_key(votes, "post_id", [F.col("votes").desc(), F.col("label").asc()])
+    return majority.select(F.col("post_id").alias("id"), F.col("label").alias("truth"))
+
+
+def cross_validated(posts: DataFrame, labels: DataFrame, classes: DataFrame, folds: int = 5) -> DataFrame:
+    """Score labelled posts with weights learned from the other folds: (id, fold, label, score).
+
+    A hash of the text picks a post's fold, so equal texts share one and no
+    post is scored by weights that have seen its text. Labels have no part
+    in it. Without any labels in the other folds all classes weigh the same.
+    """
+    ensure_checkpoint_dir(posts.sparkSession)
+    fold = F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int")
+    truth = majority_labels(labels)
+    known = posts.join(truth, "id").select("id", "text", "truth", fold.alias("fold")).checkpoint()
+    rows = (training.training_rows(known, labels).join(known.select("id", "fold"), "id")).checkpoint()
+    scored = []
+    for held in range(folds):
+        others = rows.where(F.col("fold") != held)
+        own = known.where(F.col("fold") == held)
+        if others.isEmpty():
+            model = load_model(posts.sparkSession.createDataFrame([], "token string, w0 int, w1 int, w2 int, w3 int, w4 int"), classes)
+            model.biases = [0] * len(model.biases)
+        else:
+            model = model_from_weight_table(training.train_weight_table(others.drop("fold")), classes)
+        scored.append(score_sentiment(own, model, keep=["fold", "truth"]))
+    return reduce(DataFrame.unionByName, scored).select("id", "fold", F.col("truth").cast("int").alias("label"), "score")
+
+
+def validate_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validation of learned sentiment weights over the human labels."""
+    return cross_validated(stored_posts(spark, data_dir, ["id", "text"]), human_labels(spark, data_dir),
+                           read_table(spark, data_dir, CLASSES))
+
+
 def training_quality(spark: SparkSession, data_dir: str, weights: DataFrame) -> DataFrame:
     """Accuracy and class-averaged recall of a weight table on its training posts.
 
@@ -391,10 +431,8 @@ def training_quality(spark: SparkSession, data_dir: str, weights: DataFrame) ->
     """
     posts = stored_posts(spark, data_dir, ["id", "text"])
     labels = human_labels(spark, data_dir)
-    votes = labels.groupBy("post_id", "label").agg(F.count(F.lit(1)).alias("votes"))
-    majority = dedup.first_per_key(votes, "post_id", [F.col("votes").desc(), F.col("label").asc()])
     model = model_from_weight_table(weights, read_table(spark, data_dir, CLASSES))
-    labelled = posts.join(majority.select(F.col("post_id").alias("id"), F.col("label").alias("truth")), "id")
+    labelled = posts.join(majority_labels(labels), "id")
     scored = score_sentiment(labelled, model, keep=["truth"])
     hit = F.coalesce((F.col("score") == F.col("truth")).cast("double"), F.lit(0.0))
     per_class = scored.groupBy("truth").agg(F.avg(hit).alias("recall"), F.count(F.lit(1)).alias("n"))
