@@ -22,6 +22,8 @@ from postlens.session import table_path
 EDIT_RATE = 0.08
 #: Characters of the test items that are searched for in one pass.
 BLOCK_CHARS = 2_000_000
+#: Test items below this length also occur by chance and prove no leak.
+PROOF_CHARS = 25
 
 
 def plain(text: str | None) -> str:
@@ -91,6 +93,8 @@ class ItemSearch:
                 if (found.get(number) == 0 or 0 <= start - tried.get(number, -math.inf) <= item.edits
                         or start - tried_by_piece.get((number, offset), -math.inf) <= item.edits):
                     continue
+                if not item.edits and (text[max(start - 1, 0):start].isalnum() or text[end + 1:end + 2].isalnum()):
+                    continue  # an item without room for edits counts as whole words only
                 if text.startswith(item.text, max(start, 0)):
                     found[number] = 0
                     continue
@@ -103,7 +107,11 @@ class ItemSearch:
 
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """Test items in blocks of bounded size; only one block is on the Spark driver at a time."""
+    """Test items in blocks of bounded size, each searched for in one pass.
+
+    The blocks travel with the plan, so all test items pass through the
+    Spark driver. Their number doesn't grow with the documents.
+    """
     held, size = [], 0
     for item_id, text in items.select("item_id", "text").toLocalIterator():
         text = plain(text)
@@ -122,7 +130,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, rate: float = EDIT_RATE) ->
 
     Takes docs (doc_id, text) and items (item_id, text). Case and runs of
     white space do not count. An item may differ by rate edits per character,
-    rounded down, so very short items must occur exactly. Null and empty
+    rounded down, so very short items must occur exactly, as whole words. Null and empty
     texts and items match nothing; repeated rows are reported as often as
     they are given.
     """
@@ -144,7 +152,11 @@ def leaked_items(docs: DataFrame, items: DataFrame, rate: float = EDIT_RATE) ->
 
 
 def clean_documents(docs: DataFrame, items: DataFrame, rate: float = EDIT_RATE) -> DataFrame:
-    """Documents that hold no test item, with their columns as they are."""
+    """Documents that hold no test item, with their columns as they are.
+
+    Items shorter than PROOF_CHARS cost no document its place.
+    """
+    items = items.where(F.length(F.trim(F.regexp_replace("text", r"\s+", " "))) >= PROOF_CHARS)
     clean = docs
     for block in _blocks(items):
         def keep(batches: Iterator[pa.RecordBatch], block: list[tuple[int, str]] = block) -> Iterator[pa.RecordBatch]:

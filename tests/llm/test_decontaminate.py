@@ -1,3 +1,5 @@
+import re
+
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
@@ -27,7 +29,10 @@ def test_bit_parallel_distance(item, text):
 @given(st.text("ab", min_size=4, max_size=14), st.text("ab", max_size=40), st.sampled_from([0.1, 0.25]))
 def test_search_misses_no_close_copy(item, text, rate):
     found = dc.ItemSearch([(0, item)], rate).matches(text)
-    assert (0 in found) == (least_distance(item, text) <= int(len(item) * rate))
+    if int(len(item) * rate):
+        assert (0 in found) == (least_distance(item, text) <= int(len(item) * rate))
+    else:
+        assert (0 in found) == bool(re.search(rf"(?<![ab]){item}(?![ab])", text))
 
 
 def test_leaks_and_clean_documents(spark):
@@ -44,3 +49,10 @@ def test_leaks_and_clean_documents(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [i for i in range(len(texts)) if i not in (n, n + 1)]
     assert dc.leaked_items(docs, tests.limit(0)).count() == 0
     assert dc.clean_documents(docs.limit(0), tests).count() == 0
+
+
+def test_short_items_match_whole_words_and_cost_no_document(spark):
+    docs = table(spark, ["Yesterday, oh", "He said YES.", "yes", "eyes", "no  yes"])
+    items = spark.createDataFrame([(0, "Yes"), (1, " ")], "item_id long, text string")
+    assert sorted(r.doc_id for r in dc.leaked_items(docs, items).collect()) == [1, 2, 4]
+    assert dc.clean_documents(docs, items).count() == 5
