@@ -184,15 +184,20 @@ def parse_archive(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def archive_posts(lines: DataFrame) -> DataFrame:
-    """Flat posts from archive lines, one per line that yields a post.
+    """Flat posts from archive lines, one per line that yields a post (see ``flat_archive_posts``)."""
+    return flat_archive_posts(parse_archive(lines).drop("line"))
+
+
+def flat_archive_posts(parsed: DataFrame) -> DataFrame:
+    """Flat posts from parsed archive lines; the line's other columns stay in front.
 
     Archive posts carry language ``"N/D"`` and zero counts whatever the
     line says; a missing location is ``"Unkown"``, a missing follower count
     0, and 64-bit user ids are kept.
     """
-    keep = [c for c in lines.columns if c != "line"]
+    keep = [c for c in parsed.columns if c not in ("rec", "is_post")]
     r = F.col("rec")
-    return parse_archive(lines).where("is_post").select(
+    return parsed.where("is_post").select(
         *keep,
         r["id"].alias("id"),
         r["text"].alias("text"),
@@ -218,5 +223,5 @@ def archive_rejects(lines: DataFrame) -> DataFrame:
 __all__ = [
     "MALFORMED", "MISSING_FIELDS", "UNKNOWN_LOCATION", "archive_posts", "archive_rejects",
     "drop_userless", "filter_language", "followers_from_text", "from_documents", "live_posts",
-    "flat_live_posts", "message_rejects", "parse_archive", "parse_live", "parse_object", "to_documents",
+    "flat_archive_posts", "flat_live_posts", "message_rejects", "parse_archive", "parse_live", "parse_object", "to_documents",
 ]

@@ -1,6 +1,6 @@
 """The batch jobs of the library by name, for tests that run all of them."""
 
-from postlens.plans import influence, ingest, itemsets, posts, retention, sentiment, spread, suggestions, timeline
+from postlens.plans import influence, ingest, itemsets, posts, retention, sentiment, spread, suggestions, timeline, withdrawals
 
 READ_ONLY_JOBS = {
     "extract_mentions": posts.extract_mentions,
@@ -56,4 +56,5 @@ READ_ONLY_JOBS = {
     "viral_originals": spread.viral_originals,
     "hashtag_timeline": timeline.hashtag_timeline,
     "archive_old_posts": retention.archive_old_posts,
+    "apply_deletions": withdrawals.apply_deletions,
 }
