@@ -2,8 +2,9 @@
 
 A suffix automaton of labelled text per language recognises every substring
 of it. A text is cut greedily into the longest phrases that the automaton
-knows; the fewer phrases per letter a language needs, the closer its text. The
-automata run as one sparse table over many stretches of text at once, in which
+knows; the fewer phrases per letter a language needs, the closer its text. A
+long sample knows longer phrases, but it takes more to say which one is meant,
+so phrases are weighed by the logarithm of their sample's length. The automata run as one sparse table over many stretches of text at once, in which
 every letter of the samples counts, whatever its script.
 """
 
@@ -16,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.stored import stored
 from postlens.llm.textblocks import BLOCK_BYTES
 from postlens.session import table_path
 
 UNKNOWN = "und"
-#: Bounds of the sample that a language's automaton is built from.
-SAMPLE_TEXTS = 200
+#: A language's automaton is built from at most this many characters, in pieces from all over its texts.
 SAMPLE_CHARS = 24_000
+PIECE_CHARS = 480
 STRETCH = 512
 
 
@@ -104,12 +106,15 @@ class LanguageModel:
         self.number[letters] = np.arange(1, len(letters) + 1)
         self.languages = sorted(samples)
         moves: list[dict[int, int]] = []
-        roots = []
+        roots, lengths = [], []
         for language in self.languages:
-            first = len(moves)
+            first, sample = len(moves), np.concatenate(samples[language])
             roots.append(first)
+            lengths.append(len(sample))
             moves += [{symbol: first + target for symbol, target in known.items()}
-                      for known in suffix_automaton(self.number[np.concatenate(samples[language])].tolist())]
+                      for known in suffix_automaton(self.number[sample].tolist())]
+        #: What a phrase costs by language: its place in the sample, and the letter at which it ends.
+        self.costs = np.log(np.array(lengths, dtype=float) + 1) + np.log(len(letters) + 2)
         self.roots = np.array(roots, dtype=np.int32)
         #: State by symbol and language after the first symbol of a phrase.
         self.begin = np.repeat(self.roots[None, :], len(letters) + 2, axis=0)
@@ -148,11 +153,9 @@ class LanguageModel:
         named, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         rows = [i for i, x in enumerate(letters) if x.any()]
         if rows and self.languages:
-            needed = self.phrases([letters[i] for i in rows])
+            needed = self.phrases([letters[i] for i in rows]) * self.costs
             best = needed.argmin(axis=1)
-            more = needed - needed.min(axis=1, keepdims=True)
-            # a phrase costs about the logarithm of the sample's length
-            scores[rows] = 1 / np.exp(-more * np.log(SAMPLE_CHARS)).sum(axis=1)
+            scores[rows] = 1 / np.exp(needed.min(axis=1, keepdims=True) - needed).sum(axis=1)
             for i, k in zip(rows, best.tolist(), strict=True):
                 named[i] = self.languages[k]
         return named, scores
@@ -161,15 +164,24 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Build a model from (doc_id, lang, text) rows.
 
-    At most about SAMPLE_TEXTS texts per language, picked by a hash of their
-    doc_id, give at most SAMPLE_CHARS characters, the longer ones a part only.
+    A hash of doc_id and place picks pieces of PIECE_CHARS characters from all
+    over the texts of a language, until they have SAMPLE_CHARS characters. A
+    language with fewer characters, be it in one document, gives all of them.
     """
-    known = labelled.where("lang is not null and text is not null")
-    shares = known.groupBy("lang").agg((F.lit(float(SAMPLE_TEXTS)) / F.count("*")).alias("share"))
-    piece = SAMPLE_CHARS * 4 // SAMPLE_TEXTS
-    drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
-    rows = (known.select("lang", drawn.alias("drawn"), F.substring("text", 1, piece).alias("text"))
-            .join(shares, "lang").where("drawn < share").orderBy("lang", "drawn").select("lang", "text").toLocalIterator())
+    known = labelled.where("lang is not null and text <> ''")
+    pieces = F.ceil(F.length("text") / PIECE_CHARS)
+    # twice as many as needed, so that chance leaves no sample short
+    shares = stored(known.groupBy("lang").agg((F.lit(2.0 * SAMPLE_CHARS / PIECE_CHARS) / F.sum(pieces)).alias("share")),
+                    "language-shares")
+
+    def drawn(piece: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64("doc_id", piece), 11) / float(1 << 53)
+
+    picked = F.filter(F.sequence(F.lit(0).cast("long"), pieces - 1), lambda i: drawn(i) < F.col("share"))
+    texts = F.transform(picked, lambda i: F.struct(
+        drawn(i).alias("drawn"), F.substring(F.col("text"), (i * PIECE_CHARS + 1).cast("int"), F.lit(PIECE_CHARS)).alias("text")))
+    rows = (known.join(shares, "lang").select("lang", F.explode(texts).alias("piece"))
+            .orderBy("lang", "piece").select("lang", "piece.text").toLocalIterator())
     samples: dict[str, list[np.ndarray]] = {}
     for lang, text in rows:
         own = samples.setdefault(lang, [])

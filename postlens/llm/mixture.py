@@ -2,7 +2,8 @@
 
 Every source has a target number of words. The ratio of target to size is the
 expected number of copies of its documents. The whole part of it is certain:
-every document gets that many copies. The rest is sampled: a document's rank
+every document gets that many copies. The rest is sampled, short documents
+with smaller odds than long ones: a document's rank
 is its random odds u / (1 - u) divided by its inclusion odds p / (1 - p), and
 the lowest ranks are taken until the source's words are reached.
 
@@ -23,6 +24,8 @@ SHARE = 1.5
 MOST_COPIES = 2
 SEED = 17
 BINS = 1 << 16
+#: A document of about this many words has half the chance of a very long one.
+SHORT_WORDS = 50
 
 
 def word_count(text: str) -> Column:
@@ -65,7 +68,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     Takes doc_id, source and text. Returns row (all columns as given), size,
     source_size, target and copies, from 0 to most. chance, a positive column
     of docs, makes documents more or less likely than others of their source;
-    without it all have the same inclusion odds. A source's words miss its
+    without it a document's chance grows with its size (see SHORT_WORDS), as
+    scraps of text are worth less than whole ones. A source's words miss its
     target by half a document at most, or half a set of equal rows.
 
     Null texts have no words, and documents without words follow the same
@@ -73,8 +77,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     source and size, so reruns agree and equal rows are taken together.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    given = chance if chance is not None else F.lit(None)
     drawn = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count("text").alias("size"),
-                        (chance if chance is not None else F.lit(1.0)).cast("double").alias("chance"))
+                        given.cast("double").alias("chance"))
+    drawn = drawn.withColumn("chance", F.coalesce("chance", (F.col("size") + 1) / (F.col("size") + SHORT_WORDS)))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "size"), 11) + 0.5) / float(1 << 53)
     drawn = drawn.withColumn("u", uniform)
     small = drawn.select("source", "size", "chance", "u").checkpoint()

@@ -36,6 +36,33 @@ def test_targets_are_met(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mixture.mix_sources(docs.repartition(3)).collect()))
 
 
+def test_choice_is_a_plain_pareto_sample(spark):
+    """Sort each source by random odds over inclusion odds, and take documents until its words are reached."""
+    docs = table(spark, [prose(i, 3 + i * i % 211) for i in range(600)], ["aabbbc"[i % 6] for i in range(600)])
+    rows = mixture.mix_sources(docs).selectExpr(
+        "row.source", "size", "source_size", "target", "copies",
+        f"(shiftrightunsigned(xxhash64({mixture.SEED}, row.doc_id, row.source, size), 11) + 0.5) / {1 << 53}D as u").collect()
+    unequal = 0
+    for source in "abc":
+        own = [r for r in rows if r.source == source]
+        whole, part = divmod(own[0].target / own[0].source_size, 1)
+        chance = {r: (r["size"] + 1) / (r["size"] + mixture.SHORT_WORDS) for r in own}
+        mean = sum(r["size"] * c for r, c in chance.items()) / own[0].source_size
+
+        def rank(r, part=part, chance=chance, mean=mean):
+            p = min(1.0, part * chance[r] / mean)
+            return r.u / (1 - r.u) * (1 - p) / p if p else 2.0, r.u
+
+        words, taken = 0, set()
+        for r in sorted(own, key=rank) if part else []:
+            if words + r["size"] / 2 <= part * r.source_size:
+                taken.add(r)
+            words += r["size"]
+        assert {r for r in own if r.copies > whole} == taken
+        unequal += taken != set(sorted(own, key=lambda r: r.u)[:len(taken)])
+    assert unequal
+
+
 def test_chance_favours_documents(spark):
     from pyspark.sql import functions as F
     docs = table(spark, [prose(i, 20) for i in range(900)], ["abc"[i % 3] for i in range(900)])
