@@ -217,7 +217,9 @@ def hashtag_report(spark: SparkSession, data_dir: str, tag: str | None = None) -
             .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_set")))
     # grouping ids over (text, label, location): a set bit marks a rolled-up column
     by_text, by_label = F.col("_set") == F.lit(0b001), F.col("_set") == F.lit(0b101)
-    total = sets.where(by_label).select(F.sum("n")).scalar()
+    # counted from the tags alone: a total over the sets would score and group all posts again
+    tagged = stored_posts(spark, data_dir, ["hashtags"])
+    total = filters.filter_hashtag(tagged, filters.resolve_tag(tagged, tag)).select(F.count(F.lit(1))).scalar()
     share = F.col("n") / total
     section = F.when(by_text, F.lit("texts")).when(by_label, F.lit("sentiments")).otherwise(F.lit("locations"))
     key = F.when(by_text, F.col("text")).when(by_label, F.col("label")).otherwise(F.col("location"))
