@@ -69,9 +69,10 @@ def stream_messages(spark: SparkSession, source: str, fmt: str = "parquet",
     ``fmt="kafka"`` reads a real topic: ``options`` carry the bootstrap
     servers and ``subscribe``; the record value is cast to text and the
     Kafka timestamp becomes ``arrival_ts``. Any other format reads record
-    files under the folder ``source``; ``table`` picks the files of one
-    table there. A stream started without a checkpoint begins at the
-    earliest offset; with one it resumes where it stopped.
+    files under the folder ``source``; ``table`` picks one table there,
+    whether it is a single file or a folder of them. A stream started
+    without a checkpoint begins at the earliest offset; with one it resumes
+    where it stopped.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
@@ -85,13 +86,12 @@ def stream_messages(spark: SparkSession, source: str, fmt: str = "parquet",
             F.col("value").cast("string").alias("value"),
         )
     reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA)
-    if table:
-        reader = reader.option("pathGlobFilter", f"{table}.{fmt}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load(source)
+    # a pattern may match a file or a folder; as a plain path Spark streams folders only
+    return reader.load(f"{source}/{{{table}.{fmt}}}" if table else source)
 
 
 def message_text() -> F.Column:

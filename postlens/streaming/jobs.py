@@ -35,7 +35,7 @@ WINDOW_KEYS = ["window_id", "window_start", "window_end"]
 
 def _final_or_empty(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if sinks.path_exists(spark, f"{folder}/final"):
-        return read_final(spark, folder)
+        return read_final(spark, folder, schema)
     return spark.createDataFrame([], schema)
 
 

@@ -163,6 +163,7 @@ class WindowedJob:
         return query
 
 
-def read_final(spark: SparkSession, folder: str) -> DataFrame:
-    """The finalised windows of a job folder."""
-    return spark.read.parquet(f"{folder}/final")
+def read_final(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """The finalised windows of a job folder; one that may hold none needs the schema."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{folder}/final")

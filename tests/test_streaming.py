@@ -1,6 +1,7 @@
 import pytest
 
 from postlens.plans import ingest
+from postlens.sources.messages import read_messages
 from postlens.streaming import jobs
 from tests.oracle import assert_same, duck
 
@@ -18,3 +19,15 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, sf_dir, name, job, sql):
     assert_same(job(spark, sf_dir), duck(sf_dir), sql)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_trending_watermarked, jobs.stream_message_counts])
+def test_topic_table_in_several_files(spark, small_dir, tmp_out, job):
+    read_messages(spark, small_dir).repartition(3).write.parquet(f"{tmp_out}/post_messages.parquet")
+    found = sorted(job(spark, tmp_out).collect())
+    assert found and found == sorted(job(spark, small_dir).collect())
+
+
+def test_watermarked_trends_of_a_topic_without_tags(spark, small_dir, tmp_out):
+    read_messages(spark, small_dir).limit(0).write.parquet(f"{tmp_out}/post_messages.parquet")
+    assert jobs.stream_trending_watermarked(spark, tmp_out).collect() == []
