@@ -85,10 +85,12 @@ def near_words(words: DataFrame) -> DataFrame:
     in both directions. At most one word per letter of the alphabet passes a
     pair of nodes by skipping, so no pair is crowded. Only numbers are
     joined; a word's letters are looked at again once per near word.
+    Both sides are sorted and merged: a word has many more nodes than the
+    size of its table tells, too many to be gathered and broadcast.
     """
     passed = words.select("id", "word").mapInArrow(_node_pairs, "head long, tail long, skips boolean, place int, id long")
     other = passed.select("head", "tail", F.col("skips").alias("also_skips"), F.col("id").alias("near_id"))
-    pairs = (passed.join(other, ["head", "tail"])
+    pairs = (passed.join(other.hint("merge"), ["head", "tail"])
              .where((F.col("skips") | F.col("also_skips")) & (F.col("id") != F.col("near_id")))
              .groupBy("id", "near_id").agg(F.min("place").alias("place")))
     near = words.select(F.col("id").alias("near_id"), F.col("word").alias("near"), F.col("n").alias("near_n"))
@@ -99,7 +101,7 @@ def near_words(words: DataFrame) -> DataFrame:
         return F.substring(word, F.col("place") + 1 + skipped, F.length(word))
 
     same = F.substring("word", F.lit(1), F.col("place")) == F.substring("near", F.lit(1), F.col("place"))
-    return (pairs.join(near, "near_id").join(words.select("id", "word"), "id")
+    return (pairs.join(near.hint("merge"), "near_id").join(words.select("id", "word").hint("merge"), "id")
             .where(same & (rest("word", "near") == rest("near", "word"))).select("id", "near", "near_n"))
 
 
@@ -117,7 +119,7 @@ def spelling_forms(words: DataFrame) -> DataFrame:
     best = (near_words(words).groupBy("id")
             .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")))
     leads = -F.col("best.less") >= TIMES_AS_OFTEN * F.col("n")
-    found = stored(words.join(best, "id", "left")
+    found = stored(words.join(best.hint("merge"), "id", "left")
                    .select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                            F.when(leads, F.col("best.near")).alias("form"),
                            F.when(leads, -F.col("best.less")).alias("form_n")), "spelling-forms")
@@ -125,8 +127,8 @@ def spelling_forms(words: DataFrame) -> DataFrame:
     step = found.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         onward = step.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        taken = stored(step.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
+        taken = stored(step.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"),
                                                                 F.col("next").isNotNull().alias("moved")), "spelling-roots")
         step = taken.select("word", "root")
         if taken.where("moved").isEmpty():
-            return found.join(step, "word", "left").withColumn("root", F.coalesce("root", "word"))
+            return found.join(step.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))

@@ -62,3 +62,10 @@ def test_very_long_words(spark):
     uses = {"x" * 300_000: 50, "x" * 299_999: 5, "y" * 200_000: 1}
     got = forms(spark, uses)
     assert [got[w][2:] for w in uses] == [(None, None, "x" * 300_000), ("x" * 300_000, 50, "x" * 300_000), (None, None, "y" * 200_000)]
+
+
+def test_no_table_of_words_is_broadcast(spark):
+    words = spark.createDataFrame([(0, "letters", 50), (1, "leters", 5)], "id long, word string, n long")
+    forms = sp.spelling_forms(words.select("word", "n"))
+    for found in (sp.near_words(words), forms):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
