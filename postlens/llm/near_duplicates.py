@@ -176,8 +176,9 @@ def _buckets(sketches: DataFrame, depth: int, bucket_rows: int) -> DataFrame:
     """Sets of two or more texts to compare: (bucket, text_id).
 
     Each path ends at its shallowest node that is not crowded. A node that is
-    crowded even at full depth is cut into random pieces, which differ
-    between runs. Runs often gather the same texts; those are compared once.
+    crowded even at full depth is cut into pieces, and every two of them make
+    a bucket, so that all its texts still meet. Runs often gather the same
+    texts; those are compared once.
     """
     steps = [f"p{i}" for i in range(depth)]
     # nodes of a path lie in each other, so crowded ones are few: at most depth * runs / bucket_rows per text
@@ -187,9 +188,12 @@ def _buckets(sketches: DataFrame, depth: int, bucket_rows: int) -> DataFrame:
     for i, step in enumerate(steps):
         paths = paths.join(crowded.select(F.col("node").alias(step), F.col("n").alias(f"n{i}")), step, "left")
     pieces = F.ceil(F.col(f"n{depth - 1}") / bucket_rows)
-    piece = F.xxhash64(steps[-1], F.pmod(F.xxhash64("text_id", steps[-1]), pieces))
-    node = F.coalesce(*(F.when(F.col(f"n{i}").isNull(), F.col(step)) for i, step in enumerate(steps)), piece)
-    return (paths.groupBy(node.alias("node")).agg(F.array_sort(F.collect_list("text_id")).alias("texts"))
+    own = F.pmod(F.xxhash64("text_id"), pieces)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), pieces - 1), lambda other: other != own)
+    met = F.transform(others, lambda other: F.xxhash64(steps[-1], F.least(own, other), F.greatest(own, other)))
+    node = F.coalesce(*(F.when(F.col(f"n{i}").isNull(), F.col(step)) for i, step in enumerate(steps)))
+    placed = paths.select("text_id", F.explode(F.when(node.isNull(), met).otherwise(F.array(node))).alias("node"))
+    return (placed.groupBy("node").agg(F.array_sort(F.collect_list("text_id")).alias("texts"))
             .where(F.size("texts") > 1).select(F.xxhash64("texts").alias("bucket"), "texts")
             .dropDuplicates(["bucket"]).select("bucket", F.explode("texts").alias("text_id")))
 

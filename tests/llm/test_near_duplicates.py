@@ -1,4 +1,5 @@
 import re
+from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,6 +45,16 @@ def test_large_family_is_compared_in_blocks(spark, monkeypatch):
     assert found == expected(texts)
 
 
+def test_all_texts_of_a_crowded_node_meet(spark):
+    paths = [(i, [1], [2], [3]) for i in range(50)] + [(i, [1], [2], [4]) for i in range(50, 55)]
+    buckets = {}
+    for r in nd._buckets(spark.createDataFrame(paths, "text_id long, p0 array<long>, p1 array<long>, p2 array<long>"), 3, 8).collect():
+        buckets.setdefault(r.bucket, []).append(r.text_id)
+    assert max(map(len, buckets.values())) < 50
+    met = {pair for texts in buckets.values() for pair in combinations(sorted(texts), 2)}
+    assert met == {*combinations(range(50), 2), *combinations(range(50, 55), 2)}
+
+
 def test_one_of_each_group_stays(spark):
     text = prose(5, 60)
     docs = table(spark, [text, text, prose(6, 60), None, "", text + " end"])
