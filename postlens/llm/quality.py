@@ -22,10 +22,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from postlens.llm.language import held_out
 from postlens.llm.textblocks import TextBlock, text_blocks
+from postlens.operators.rankings import global_rank
 from postlens.session import ensure_checkpoint_dir, table_path
 
-#: Labelled documents that the weights are learned from, at most.
-MOST_LABELLED = 20_000
 PAIRS_PER_DOCUMENT = 4
 CUT = 0.3
 
@@ -71,9 +70,9 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, block in text_blocks(batch.column("text")):
             found = measures(block)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).slice(at, len(block)) for c in ("doc_id", "good")),
+                [batch.column("doc_id").slice(at, len(block)),
                  pa.FixedSizeListArray.from_arrays(found.ravel(), found.shape[1]).cast(pa.list_(pa.float64()))],
-                names=["doc_id", "good", "measures"])
+                names=["doc_id", "measures"])
 
 
 class QualityModel(NamedTuple):
@@ -90,16 +89,14 @@ class QualityModel(NamedTuple):
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from documents (doc_id, text) and labels (doc_id, good as 0 or 1).
 
-    At most MOST_LABELLED labels, picked by a hash of their doc_id, are used.
-    Each of their documents meets about PAIRS_PER_DOCUMENT of the other kind.
+    All labels are used. Each labelled document meets about PAIRS_PER_DOCUMENT
+    of the other kind. Texts are measured where they are read, so that only
+    their measures are shuffled to the labels.
     Without both kinds nothing can be ranked: all documents then score CUT.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sample = (labels.where("doc_id is not null and good is not null").select("doc_id", "good")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(MOST_LABELLED))
-    measured = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")  # MOST_LABELLED rows at most
-                .select("doc_id", "good", "text")
-                .mapInArrow(_measure, "doc_id long, good int, measures array<double>").checkpoint())
+    measured = (docs.select("doc_id", "text").mapInArrow(_measure, "doc_id long, measures array<double>")
+                .join(labels.where("good is not null").select("doc_id", "good"), "doc_id").checkpoint())
     n_good, n_bad = measured.agg(F.coalesce(F.sum("good"), F.lit(0)), F.coalesce(F.sum(1 - F.col("good")), F.lit(0))).first()
     if not n_good or not n_bad:
         return QualityModel(np.zeros(len(MEASURES)), 0.0)
@@ -112,12 +109,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     pairs = won.join(lost, "slot").select(
         turn.cast("double").alias("label"),
         array_to_vector(F.zip_with("a", "b", lambda x, y: (x - y) * (2 * turn - 1))).alias("features"))
-    fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=50).fit(pairs.coalesce(8).cache())
+    fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=50).fit(pairs)
     weights = fitted.coefficients.toArray()
     strength = F.aggregate(F.zip_with("measures", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w),
                            F.lit(0.0), lambda total, x: total + x)
-    threshold = measured.agg(F.percentile(strength, n_bad / (n_good + n_bad))).first()[0]
-    return QualityModel(weights, float(threshold))
+    # the exact percentile between two neighbours in the order of all strengths
+    place = (n_good + n_bad - 1) * n_bad / (n_good + n_bad)
+    ranked = global_rank(measured.select(strength.alias("strength")), [F.col("strength")])
+    near = [r.strength for r in ranked.where(F.col("rank").isin(int(place) + 1, int(place) + 2)).orderBy("rank").collect()]
+    return QualityModel(weights, near[0] + (near[-1] - near[0]) * (place % 1))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from postlens.llm import language, quality
 from tests.llm.rows import ODD, prose, table
@@ -102,3 +103,14 @@ def test_quality_without_both_kinds(spark):
     docs = table(spark, ["a b", None])
     model = quality.fit_quality(docs, spark.createDataFrame([(0, 1)], "doc_id long, good int"))
     assert np.allclose([r.quality_score for r in quality.score_quality(docs, model).collect()], quality.CUT)
+
+
+def test_quality_learns_from_every_label(spark):
+    # made-up labels: only the last of many documents in hash order are bad
+    ids = [r.id for r in spark.range(21_000).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, "AB!! $$ " * (at % 5 + 1), 0) if at >= 20_500 else (i, "good words " * (at % 7 + 1), 1) for at, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good int")
+    model = quality.fit_quality(docs, docs)
+    bad, good = (r.quality_score for r in quality.score_quality(docs.where(F.col("doc_id").isin(ids[0], ids[-1])), model)
+                 .orderBy("good").collect())
+    assert bad < quality.CUT <= good
