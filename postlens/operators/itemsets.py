@@ -15,6 +15,9 @@ from postlens.operators.rankings import global_rank
 
 ITEMSET_SCHEMA = "items array<string>, support bigint"
 
+#: Frequent sets that one task compares with the subsets of others.
+SETS_PER_TASK = 50_000
+
 
 def _empty(baskets: DataFrame) -> DataFrame:
     return baskets.sparkSession.createDataFrame([], ITEMSET_SCHEMA)
@@ -96,14 +99,19 @@ def itemsets_maximal(itemsets: DataFrame) -> DataFrame:
 
     Frequent sets are closed under subsets, so a set is non-maximal exactly
     when it is a drop-one subset of some frequent set; those are removed by
-    an anti-join on the sorted item array.
+    an anti-join on the sorted item array. The number of tasks follows the
+    number of sets: similar sets compress so well that Spark, going by
+    shuffled bytes, would put millions of them into one task.
     """
+    # one table instead of a union of levels, each of which takes memory of its own in every task
+    itemsets = itemsets.checkpoint()
+    tasks = 1 + itemsets.count() // SETS_PER_TASK
     items = F.col("items")
     drop_one = F.transform(F.sequence(F.lit(0), F.size(items) - 1),
                            lambda i: F.filter(items, lambda x, j: j != i))
     covered = (itemsets.where(F.size(items) >= 2)
-               .select(F.explode(drop_one).alias("items")).distinct())
-    return itemsets.join(covered, "items", "left_anti")
+               .select(F.explode(drop_one).alias("items")).repartition(tasks, "items").distinct())
+    return itemsets.repartition(tasks, "items").join(covered, "items", "left_anti")
 
 
 def rank_itemsets(itemsets: DataFrame) -> DataFrame:

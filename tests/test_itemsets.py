@@ -68,3 +68,13 @@ def test_rank_labels(spark):
     ranked = ops.rank_itemsets(ops.itemsets_fpgrowth(df, 2)).orderBy("rank").collect()
     assert [(r["rank"], r["itemset"], r["size"], r["support"]) for r in ranked] == [
         (1, "{a}", 1, 4), (2, "{a, b}", 2, 3), (3, "{b}", 1, 3), (4, "{a, c}", 2, 2), (5, "{c}", 1, 2)]
+
+
+def test_maximal_sets_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(ops, "SETS_PER_TASK", 10)
+    sets = spark.createDataFrame([([f"a{i}"], 3) for i in range(40)] + [([f"a{i}", f"b{i}"], 2) for i in range(25)],
+                                 ops.ITEMSET_SCHEMA)
+    found = ops.itemsets_maximal(sets)
+    assert found.rdd.getNumPartitions() == 7
+    assert sorted(map(tuple, found.collect())) == sorted([([f"a{i}"], 3) for i in range(25, 40)]
+                                                         + [([f"a{i}", f"b{i}"], 2) for i in range(25)])
