@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     ends = F.array(*(F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x in "ab" for y in "ab"))
-    links = edges.select(F.explode(ends).alias("link")).select("link.*").distinct().checkpoint()
+    links = edges.select("a", "b").distinct().select(F.explode(ends).alias("link")).select("link.*").distinct().checkpoint()
     labels = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).checkpoint()
     while True:
         # every node links to itself, so its own label is among those it sees

@@ -101,11 +101,27 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         roots = nearest
 
 
+def _spanning(linked: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Index that each row of a symmetric boolean matrix is joined to, its own if none.
+
+    The joins connect what is linked. Rows of two sides, 1 and 2, are each
+    joined elsewhere already; then only the groups of the sides are joined,
+    one row for each, so that a large group cut into many pieces needs few
+    joins per row.
+    """
+    roots = _roots(linked)
+    if not side[0]:
+        return roots
+    heads = _roots(linked & (side[:, None] == side[None, :]))
+    own = np.arange(len(roots))
+    return np.where(heads == own, roots, own)
+
+
 def _alike(similarity: float):
     """Arrow mapper that links the texts of each bucket whose signatures may reach the similarity."""
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
-            buckets, ids = np.asarray(table["bucket"]), np.asarray(table["text_id"])
+            buckets, ids, sides = (np.asarray(table[c]) for c in ("bucket", "text_id", "side"))
             signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SIGNATURE_BINS)
             edges = [0, *(np.flatnonzero(np.diff(buckets)) + 1), len(buckets)]
             a, b = [], []
@@ -118,7 +134,7 @@ def _alike(similarity: float):
                 same = np.stack([((own == row) & filled).sum(axis=1) for row in own])
                 # five standard deviations below the threshold still pass
                 slack = 5 * np.sqrt(similarity * (1 - similarity) / np.maximum(either, 1))
-                roots = _roots(same >= (similarity - slack) * either)
+                roots = _spanning(same >= (similarity - slack) * either, sides[lo:hi])
                 moved = np.flatnonzero(roots != np.arange(hi - lo))
                 a.append(ids[lo:hi][moved])
                 b.append(ids[lo:hi][roots[moved]])
@@ -164,21 +180,23 @@ def _verify(size: int, similarity: float):
                 sizes, common = _overlaps(shingles, bounds)
                 linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-6
                 np.fill_diagonal(linked, False)
+                roots = _spanning(linked, side)
                 if side[0]:  # two different blocks of a large family: only pairs across them are new
                     linked &= side[:, None] != side[None, :]
-                out.append((ids, ids[_roots(linked)], linked @ docs))
+                out.append((ids, ids[roots], linked @ docs))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*out, strict=True)],
                                              names=["a", "b", "n_links"])
     return verify
 
 
 def _buckets(sketches: DataFrame, depth: int, bucket_rows: int) -> DataFrame:
-    """Sets of two or more texts to compare: (bucket, text_id).
+    """Sets of two or more texts to compare: (bucket, text_id, side).
 
     Each path ends at its shallowest node that is not crowded. A node that is
-    crowded even at full depth is cut into pieces, and every two of them make
-    a bucket, so that all its texts still meet. Runs often gather the same
-    texts; those are compared once.
+    crowded even at full depth is cut into pieces. Each piece makes a bucket,
+    and so do every two of them, so that all its texts still meet; side is
+    then 1 or 2 by piece, and 0 in all other buckets. Runs often gather the
+    same texts; those are compared once.
     """
     steps = [f"p{i}" for i in range(depth)]
     # nodes of a path lie in each other, so crowded ones are few: at most depth * runs / bucket_rows per text
@@ -187,15 +205,18 @@ def _buckets(sketches: DataFrame, depth: int, bucket_rows: int) -> DataFrame:
     paths = sketches.select("text_id", F.explode(F.arrays_zip(*steps)).alias("p")).select("text_id", "p.*")
     for i, step in enumerate(steps):
         paths = paths.join(crowded.select(F.col("node").alias(step), F.col("n").alias(f"n{i}")), step, "left")
-    pieces = F.ceil(F.col(f"n{depth - 1}") / bucket_rows)
+    # powers of two, so that runs with more or fewer texts of a group cut it at the same places
+    pieces = F.pow(F.lit(2), F.ceil(F.log2(F.col(f"n{depth - 1}") / bucket_rows))).cast("long")
     own = F.pmod(F.xxhash64("text_id"), pieces)
-    others = F.filter(F.sequence(F.lit(0).cast("long"), pieces - 1), lambda other: other != own)
-    met = F.transform(others, lambda other: F.xxhash64(steps[-1], F.least(own, other), F.greatest(own, other)))
+    met = F.transform(F.sequence(F.lit(0).cast("long"), pieces - 1), lambda other: F.struct(
+        F.xxhash64(steps[-1], F.least(own, other), F.greatest(own, other)).alias("node"),
+        F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side")))
     node = F.coalesce(*(F.when(F.col(f"n{i}").isNull(), F.col(step)) for i, step in enumerate(steps)))
-    placed = paths.select("text_id", F.explode(F.when(node.isNull(), met).otherwise(F.array(node))).alias("node"))
-    return (placed.groupBy("node").agg(F.array_sort(F.collect_list("text_id")).alias("texts"))
+    whole = F.array(F.struct(node.alias("node"), F.lit(0).alias("side")))
+    placed = paths.select("text_id", F.explode(F.when(node.isNull(), met).otherwise(whole)).alias("at"))
+    return (placed.groupBy("at.node").agg(F.array_sort(F.collect_list(F.struct("text_id", "at.side"))).alias("texts"))
             .where(F.size("texts") > 1).select(F.xxhash64("texts").alias("bucket"), "texts")
-            .dropDuplicates(["bucket"]).select("bucket", F.explode("texts").alias("text_id")))
+            .dropDuplicates(["bucket"]).select("bucket", F.explode("texts").alias("text")).select("bucket", "text.*"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS,
@@ -230,7 +251,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, shin
     none = F.lit(None)
     texts = (members.select("text_id", "doc_id", F.lit(1).alias("n_docs"), none.cast("long").alias("component"),
                             F.lit(0).cast("long").alias("partners"))
-             .union(connected_components(linked).select("node", none, F.lit(0), "component", F.lit(0)))
+             .union(connected_components(linked.where("a != b")).select("node", none, F.lit(0), "component", F.lit(0)))
              .union(linked.select("a", none, F.lit(0), none, "n_links"))
              .groupBy("text_id").agg(
                  F.min("doc_id").alias("least"), F.coalesce(F.max("component"), "text_id").alias("component"),

@@ -3,6 +3,7 @@ from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from postlens.llm import near_duplicates as nd
 from postlens.llm.components import connected_components
@@ -55,6 +56,15 @@ def test_all_texts_of_a_crowded_node_meet(spark):
     assert met == {*combinations(range(50), 2), *combinations(range(50, 55), 2)}
 
 
+def test_crowded_group_is_joined_by_few_links(spark):
+    paths = spark.range(128).selectExpr("id text_id", "array(1L) p0", "array(2L) p1", "array(3L) p2")
+    buckets = nd._buckets(paths, 3, 16).withColumn("signature", F.lit(bytearray([1] * nd.SIGNATURE_BINS)))
+    links = buckets.repartition("bucket").sortWithinPartitions("bucket", "text_id").mapInArrow(nd._alike(0.8), "a long, b long")
+    found = connected_components(links).collect()
+    assert len(found) == 128 and {r.component for r in found} == {0}
+    assert links.count() < 2 * 128
+
+
 def test_one_of_each_group_stays(spark):
     text = prose(5, 60)
     docs = table(spark, [text, text, prose(6, 60), None, "", text + " end"])
