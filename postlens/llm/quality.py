@@ -3,7 +3,9 @@
 Every document has a strength, a linear function of the measures of its text.
 In a pair of a good and a bad document the good one wins with the probability
 sigmoid(difference of strengths); the weights are learned by logistic loss on
-the differences of the measures. The threshold is the strength below which the
+the differences of the measures, over all pairs. Pairs are not written out:
+documents of nearly equal strength are summed up, and the sums of good
+documents meet those of bad ones. The threshold is the strength below which the
 labelled documents hold as many documents as have the bad label.
 """
 
@@ -14,8 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -25,8 +27,11 @@ from postlens.llm.textblocks import TextBlock, text_blocks
 from postlens.operators.rankings import global_rank
 from postlens.session import ensure_checkpoint_dir, table_path
 
-PAIRS_PER_DOCUMENT = 4
 CUT = 0.3
+PENALTY = 1e-4
+PASSES = 50
+STEP = 1 / 8  # documents whose strengths differ by less are summed up
+MOST_STEPS = 1000
 
 _KINDS = {"upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digit": b"0123456789", "stop": b".,;:?'\"()-",
           "bang": b"!", "bar": b"|", "symbol": b"#$%&*+/<=>@[\\]^_`{}~", "line": b"\n", "wide": bytes(range(0xC0, 0x100))}
@@ -86,31 +91,93 @@ class QualityModel(NamedTuple):
         return 1 / (1 + np.exp(np.clip(self.threshold - found @ self.weights, -500, 500)) * (1 - CUT) / CUT)
 
 
+def _summed(weights: np.ndarray, step: float):
+    """Arrow mapper from (good, measures) to sums by good and strength: of 1, the measures and their products."""
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            good = np.asarray(batch.column("good"))
+            found = np.asarray(batch.column("measures").flatten()).reshape(len(good), -1)
+            places = np.stack([good, np.floor(found @ weights / step).astype(np.int64)], axis=1)
+            keys, group = np.unique(places, axis=0, return_inverse=True)
+            rows = np.column_stack([np.ones(len(found)), found])
+            order = np.argsort(group.ravel(), kind="stable")
+            edges = np.append(np.flatnonzero(np.diff(group.ravel()[order], prepend=-1)), len(order))
+            sums = np.stack([rows[order[lo:hi]].T @ rows[order[lo:hi]] for lo, hi in zip(edges, edges[1:], strict=False)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(list(sums.reshape(len(keys), -1)))],
+                names=["good", "place", "sums"])
+    return summed
+
+
+def _sums(measured: DataFrame, weights: np.ndarray, step: float) -> list[np.ndarray]:
+    """Sums of the bad and of the good documents by strength, each an array of square matrices."""
+    parts = measured.select("good", "measures").mapInArrow(_summed(weights, step), "good long, place long, sums array<double>")
+    rows = parts.groupBy("good", "place").agg(Summarizer.sum(array_to_vector("sums")).alias("sums")).collect()
+    width = len(weights) + 1
+    return [np.array([r.sums.toArray() for r in rows if r.good == kind]).reshape(-1, width, width) for kind in (0, 1)]
+
+
+def _all_pairs(bad: np.ndarray, good: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Mean logistic loss over all pairs of a good and a bad document, its gradient and its curvature."""
+    n_bad, n_good = bad[:, 0, 0], good[:, 0, 0]
+    sum_bad, sum_good = bad[:, 0, 1:], good[:, 0, 1:]
+    ahead = (sum_good @ weights / n_good)[:, None] - (sum_bad @ weights / n_bad)[None, :]
+    lost = np.exp(-np.logaddexp(0, ahead))
+    unsure = lost * (1 - lost)
+    pairs = n_good.sum() * n_bad.sum()
+    loss = n_good @ np.logaddexp(0, -ahead) @ n_bad
+    gradient = n_good @ lost @ sum_bad - (lost @ n_bad) @ sum_good
+    crossed = sum_good.T @ unsure @ sum_bad
+    curvature = (np.tensordot(unsure @ n_bad, good[:, 1:, 1:], 1) + np.tensordot(n_good @ unsure, bad[:, 1:, 1:], 1)
+                 - crossed - crossed.T)
+    return loss / pairs, gradient / pairs, curvature / pairs
+
+
+def _learn_weights(measured: DataFrame) -> np.ndarray:
+    """Weights of least penalised loss over all pairs, by Newton's method; each pass reads all rows."""
+    weights = np.zeros(len(MEASURES))
+    bad, good = _sums(measured, weights, STEP)
+    loss, gradient, curvature = _all_pairs(bad, good, weights)
+    # measures that vary much between good and bad documents get smaller weights; at equal strengths
+    # the curvature is a quarter of the mean squared difference
+    spread = 4 * np.diag(curvature)
+    penalty = PENALTY * np.where(spread > 1e-12, spread, 1)
+    move, size = np.linalg.solve(curvature + np.diag(penalty), -gradient), 1.0
+    for _ in range(PASSES):
+        tried = weights + size * move
+        step = max(STEP, 6 * np.sqrt(tried ** 2 @ spread) / MOST_STEPS)
+        found = _all_pairs(*_sums(measured, tried, step), tried)
+        gain = loss - found[0] + penalty @ (weights ** 2 - tried ** 2) / 2
+        if gain < -1e-4 * loss:
+            size /= 4
+            if size < 1e-3:
+                break
+            continue
+        weights, (loss, gradient, curvature) = tried, found
+        if gain < 1e-4 * loss:  # sums of nearly equal strengths tell no finer
+            break
+        move, size = np.linalg.solve(curvature + np.diag(penalty), -gradient - penalty * weights), 1.0
+    return weights
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from documents (doc_id, text) and labels (doc_id, good as 0 or 1).
 
-    All labels are used. Each labelled document meets about PAIRS_PER_DOCUMENT
-    of the other kind. Texts are measured where they are read, so that only
-    their measures are shuffled to the labels.
+    All labels are used, and each good document meets each bad one. Texts are
+    measured where they are read, so that only their measures are shuffled
+    to the labels.
     Without both kinds nothing can be ranked: all documents then score CUT.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     measured = (docs.select("doc_id", "text").mapInArrow(_measure, "doc_id long, measures array<double>")
-                .join(labels.where("good is not null").select("doc_id", "good"), "doc_id").checkpoint())
+                .join(labels.where("good is not null").select("doc_id", F.col("good").cast("long").alias("good")), "doc_id")
+                .checkpoint())
     n_good, n_bad = measured.agg(F.coalesce(F.sum("good"), F.lit(0)), F.coalesce(F.sum(1 - F.col("good")), F.lit(0))).first()
     if not n_good or not n_bad:
         return QualityModel(np.zeros(len(MEASURES)), 0.0)
-    slots = max(1, min(n_good, n_bad) // PAIRS_PER_DOCUMENT)
-    dealt = measured.select("good", "measures", F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(slots)).alias("slot"))
-    won = dealt.where("good = 1").select("slot", F.col("measures").alias("a"))
-    lost = dealt.where("good = 0").select("slot", F.col("measures").alias("b"))
-    # half of the pairs are turned round, so that both outcomes occur
-    turn = F.pmod(F.xxhash64("a", "b"), F.lit(2))
-    pairs = won.join(lost, "slot").select(
-        turn.cast("double").alias("label"),
-        array_to_vector(F.zip_with("a", "b", lambda x, y: (x - y) * (2 * turn - 1))).alias("features"))
-    fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=50).fit(pairs)
-    weights = fitted.coefficients.toArray()
+    weights = _learn_weights(measured)
     strength = F.aggregate(F.zip_with("measures", F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w),
                            F.lit(0.0), lambda total, x: total + x)
     # the exact percentile between two neighbours in the order of all strengths

@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from postlens.llm import language, quality
+from postlens.llm.textblocks import text_blocks
 from tests.llm.rows import ODD, prose, table
 
 SOUNDS = {"aa": ["tra", "vel", "mon", "ti"], "bb": ["ksch", "ung", "zu", "pf"], "cc": ["ño", "cio", "ara", "lle"]}
@@ -114,3 +116,16 @@ def test_quality_learns_from_every_label(spark):
     bad, good = (r.quality_score for r in quality.score_quality(docs.where(F.col("doc_id").isin(ids[0], ids[-1])), model)
                  .orderBy("good").collect())
     assert bad < quality.CUT <= good
+
+
+def test_quality_weights_fit_all_pairs(spark):
+    # made-up labels that the texts only partly explain
+    rng = random.Random(4)
+    texts = [prose(i, rng.randrange(5, 60)) + "!" * rng.randrange(9) + " 12 AB" * rng.randrange(5) for i in range(300)]
+    good = np.array([rng.random() < (0.9 if t.count("!") < 4 else 0.5) for t in texts])
+    labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)], "doc_id long, good int")
+    weights = quality.fit_quality(table(spark, texts), labels).weights
+    found = np.concatenate([quality.measures(block) for _, block in text_blocks(pa.array(texts))])
+    ahead = found[good][:, None] - found[~good][None, :]
+    slope = -(ahead / (1 + np.exp(ahead @ weights))[:, :, None]).mean(axis=(0, 1))
+    assert np.abs(slope).max() < 1e-3
