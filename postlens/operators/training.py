@@ -1,25 +1,21 @@
-"""Learning the sentiment weight table from human labels with MLlib.
+"""Learning the sentiment weight table from human labels.
 
 The scorer adds one weight per token occurrence of the last sentence and a
 bias per class, then takes the largest class: exactly a multinomial
-logistic regression over token counts. So the table is learned as one:
-``CountVectorizer`` over the last-sentence tokens, ``LogisticRegression``
-(multinomial) over those counts, and the coefficients become integer
-milli-logits. Fitting is distributed; only the coefficient matrix, bounded
-by the distinct tokens of the labelled posts, lives on the driver, as MLlib keeps it there.
+logistic regression over token counts. So the table is learned as one over
+the last-sentence tokens, and the weights become integer milli-logits. They
+stay on the executors, during the fit and after it.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import last_sentence, sentence_words
 from postlens.operators.sentiment import N_CLASSES, WEIGHTS
+from postlens.operators.token_regression import fit
+from postlens.session import ensure_checkpoint_dir
 
 # Bias given to a class that no training row carries, so it is never chosen.
 ABSENT_CLASS_BIAS = -1_000_000
@@ -44,24 +40,18 @@ def train_weight_table(rows: DataFrame, reg_param: float = 0.001, max_iter: int
     Every distinct token of the rows gets a weight.
     """
     spark = rows.sparkSession
-    vocab_size = max(1, rows.select(F.explode("words")).distinct().count())
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=1.0)
-    vec_model = vectorizer.fit(rows)
-    data = vec_model.transform(rows)
-    lr = LogisticRegression(family="multinomial", regParam=reg_param, elasticNetParam=0.0,
-                            maxIter=max_iter, standardization=False)
-    model = lr.fit(data)
-    coef = model.coefficientMatrix.toArray()
-    intercept = model.interceptVector.toArray()
-    n_fit = coef.shape[0]
-    vocab = vec_model.vocabulary
-    # classes no training row carries are missing from the fit: weight 0, bias never chosen
-    weights = np.zeros((len(vocab), N_CLASSES), dtype=np.int64)
-    weights[:, :n_fit] = np.rint(coef.T * 1000).astype(np.int64)
-    biases = np.full(N_CLASSES, ABSENT_CLASS_BIAS, dtype=np.int64)
-    # a class that all training rows carry has an infinite intercept
-    biases[:n_fit] = np.rint(np.clip(intercept * 1000, ABSENT_CLASS_BIAS, -ABSENT_CLASS_BIAS)).astype(np.int64)
-    table = pd.DataFrame(np.vstack([weights, biases[None, :]]).astype(np.int32), columns=WEIGHTS)
-    table.insert(0, "token", list(vocab) + [""])
+    ensure_checkpoint_dir(spark)
+    classes = sorted(int(r["label"]) for r in rows.select("label").distinct().collect())
+    if not classes or not 0 <= classes[0] <= classes[-1] < N_CLASSES:
+        raise ValueError(f"training needs rows, with labels from 0 to {N_CLASSES - 1}")
+
+    def milli_logits(row: tuple) -> tuple:
+        token, weights = row
+        # classes no training row carries are missing from the fit: weight 0, bias never chosen
+        found = [0 if token else ABSENT_CLASS_BIAS] * N_CLASSES
+        for c, w in zip(classes, weights, strict=True):
+            found[c] = round(float(w) * 1000)
+        return token, *found
+
     schema = "token string, " + ", ".join(f"{w} int" for w in WEIGHTS)
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(fit(rows, classes, reg_param, max_iter).map(milli_logits), schema).checkpoint()

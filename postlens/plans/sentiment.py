@@ -7,8 +7,10 @@ the scored posts, so the posts are scored and shuffled once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -406,8 +408,8 @@ def cross_validated(posts: DataFrame, labels: DataFrame, classes: DataFrame, fol
     truth = majority_labels(labels)
     known = posts.join(truth, "id").select("id", "text", "truth", fold.alias("fold")).checkpoint()
     rows = (training.training_rows(known, labels).join(known.select("id", "fold"), "id")).checkpoint()
-    scored = []
-    for held in range(folds):
+
+    def scored(held: int) -> DataFrame:
         others = rows.where(F.col("fold") != held)
         own = known.where(F.col("fold") == held)
         if others.isEmpty():
@@ -415,8 +417,11 @@ def cross_validated(posts: DataFrame, labels: DataFrame, classes: DataFrame, fol
             model.biases = [0] * len(model.biases)
         else:
             model = model_from_weight_table(training.train_weight_table(others.drop("fold")), classes)
-        scored.append(score_sentiment(own, model, keep=["fold", "truth"]))
-    return reduce(DataFrame.unionByName, scored).select("id", "fold", F.col("truth").cast("int").alias("label"), "score")
+        return score_sentiment(own, model, keep=["fold", "truth"])
+
+    with ThreadPoolExecutor(folds) as pool:  # a fit is many short passes: those of all folds run side by side
+        parts = list(pool.map(inheritable_thread_target(posts.sparkSession)(scored), range(folds)))
+    return reduce(DataFrame.unionByName, parts).select("id", "fold", F.col("truth").cast("int").alias("label"), "score")
 
 
 def validate_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
