@@ -139,20 +139,19 @@ class LiveFeed:
 
     def _filed(self, spark: SparkSession, name: str, schema) -> DataFrame:
         path = f"{self.folder}/{name}"
-        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema).limit(0)
 
     def store(self, english: DataFrame, batch_id: int) -> None:
         """File the batch's posts that are not stored yet, the first record of each id."""
         firsts = dedup.first_per_key(normalize.flat_live_posts(english.drop("value", "span")), "id",
                                      [F.col("arrival_ts"), *map(F.col, RECORD_KEY)])
-        docs = normalize.to_documents(firsts, keep=["window_id", "window_start"]).persist()
-        try:
-            earlier = self._filed(docs.sparkSession, "documents", FILED_DOCUMENT).where(F.col("batch_id") < batch_id)
-            known = dedup.ids_in_range_of(ids_of(self.stored).unionByName(ids_of(earlier)), docs)
-            new = dedup.new_documents(docs, known)
-            new.write.mode("overwrite").parquet(f"{self.folder}/documents/batch_id={batch_id}")
-        finally:
-            docs.unpersist()
+        docs = normalize.to_documents(firsts, keep=["window_id", "window_start"])
+        earlier = self._filed(docs.sparkSession, "documents", FILED_DOCUMENT).where(F.col("batch_id") < batch_id)
+        # every id has a first record, so the records span the same ids as the documents made of them
+        ids = english.select(F.col("msg.id").alias("_id"))
+        known = dedup.ids_in_range_of(ids_of(self.stored).unionByName(ids_of(earlier)), ids)
+        new = dedup.new_documents(docs, known)
+        new.write.mode("overwrite").parquet(f"{self.folder}/documents/batch_id={batch_id}")
 
     def rank(self, english: DataFrame, batch_id: int) -> None:
         """Count the batch's hashtags and rank those of the windows it touches anew."""
@@ -160,9 +159,10 @@ class LiveFeed:
         counts = (tags.groupBy("window_id", "window_start", "span", "hashtag").agg(F.count("*").alias("n"))
                   .withColumn("batch_id", F.lit(batch_id)).persist())
         try:
+            earlier = read_spans(counts.sparkSession, f"{self.folder}/tags", spans_of(counts), TAGS_SCHEMA)
             file_by_span(counts.repartition("window_id"), f"{self.folder}/tags")
-            filed = read_spans(counts.sparkSession, f"{self.folder}/tags", spans_of(counts), TAGS_SCHEMA)
-            merged = filed.groupBy("span", "window_id", "window_start", "hashtag").agg(F.sum("n").alias("n"))
+            merged = (earlier.where(F.col("batch_id") < batch_id).unionByName(counts)
+                      .groupBy("span", "window_id", "window_start", "hashtag").agg(F.sum("n").alias("n")))
             if self.trends_to.fmt:  # only what has changed is sent
                 merged = merged.join(counts.select("window_id").distinct(), "window_id", "left_semi")
             ranked = rankings.rank_within(merged, ["window_id"], "n", "hashtag")
@@ -190,10 +190,12 @@ class LiveFeed:
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Feed one micro-batch to all outputs that don't have it yet."""
-        fresh = unseen_records(batch.distinct(), f"{self.folder}/keys", batch_id)
-        parsed = normalize.parse_live(with_window(fresh, WINDOW).drop("window_end"))
+        parsed = normalize.parse_live(with_window(batch.distinct(), WINDOW).drop("window_end"))
         english = F.coalesce(F.col("is_post") & (F.col("msg.languageCode") == "en"), F.lit(False))
-        records = parsed.withColumn("is_english", english).withColumn("span", record_span()).persist()
+        received = parsed.withColumn("is_english", english).withColumn("span", record_span()).persist()
+        records = unseen_records(received, f"{self.folder}/keys", batch_id)
+        if records is not received:  # copies are taken out once, not again for each output
+            records.persist()
         try:
             chosen = records.where("is_english").drop("is_english")
             self._once("published", batch_id, lambda: self.publish(chosen, batch_id))
@@ -206,6 +208,7 @@ class LiveFeed:
             self._once("tally", batch_id, lambda: self.count(records, batch_id))
         finally:
             records.unpersist()
+            received.unpersist()
 
     def run(self, spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None,
             table: str | None = MESSAGES, available_now: bool = True, max_files_per_trigger: int | None = None):

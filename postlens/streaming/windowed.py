@@ -82,16 +82,22 @@ def file_by_span(rows: DataFrame, folder: str) -> None:
 def read_spans(spark: SparkSession, folder: str, spans: list[int], schema) -> DataFrame:
     """Rows filed under some spans; folders of other spans are not even listed."""
     paths = [p for p in (f"{folder}/span={h}" for h in spans) if path_exists(spark, p)]
-    if not paths:
-        return spark.createDataFrame([], schema)
+    if not paths:  # the limit lets Spark leave the empty side of a join or union out of the plan
+        return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
 
 
 def unseen_records(rows: DataFrame, keys: str, batch_id: int) -> DataFrame:
-    """Rows whose record no earlier batch has filed."""
+    """Rows whose record no earlier batch has filed; the rows are read several times, so cache them.
+
+    Most batches bring no record again. That is found from the keys alone,
+    and the rows are then returned as they are.
+    """
     spans = spans_of(rows.select(record_span().alias("span")))
-    seen = read_spans(rows.sparkSession, keys, spans, KEY_SCHEMA).where(F.col("batch_id") < batch_id)
-    return rows.join(seen.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+    seen = read_spans(rows.sparkSession, keys, spans, KEY_SCHEMA).where(F.col("batch_id") < batch_id).select(*RECORD_KEY)
+    if rows.select(*RECORD_KEY).join(seen, RECORD_KEY, "left_semi").isEmpty():
+        return rows
+    return rows.join(seen, RECORD_KEY, "left_anti")
 
 
 @dataclass

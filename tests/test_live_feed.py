@@ -1,6 +1,8 @@
 """The live feed as a whole, and its recovery from a stop after any step."""
 
+import datetime
 import glob
+import json
 import os
 
 import pytest
@@ -56,3 +58,29 @@ def test_a_feed_that_stops_at_every_step_loses_and_repeats_nothing(spark, small_
     for file in glob.glob(f"{whole.folder}/trends/span=*/*.parquet"):
         rows = [(r.window_start, r.rank) for r in spark.read.parquet(file).collect()]
         assert rows == sorted(rows)
+
+
+def test_each_batch_is_read_once_and_odd_records_keep_their_fate(spark, small_dir, tmp_path):
+    # the messages are made up for the test
+    def record(offset, value, partition=0):
+        return partition, offset, datetime.datetime(2020, 1, 1, 0, 0, offset or 0), value
+
+    def post(i, tags, lang="en"):
+        return json.dumps({"id": i, "text": tags, "languageCode": lang, "user": {"id": 1}})
+
+    first = [record(1, post(1, "#a #a #b")), record(1, post(1, "#a #a #b")), record(2, post(1, "#b")), record(3, None),
+             record(4, post(2, "#c", "it")), record(None, post(3, "")), record(5, "{}", None)]
+    second = [first[0], first[5], record(6, post(1, "#b")), record(7, post(4, "#b"))]
+    feed = LiveFeed(f"{tmp_path}/feed", read_posts(spark, small_dir, CURRENT))
+    for batch_id, (rows, tally) in enumerate([(first, (6, 3, 2, 2, " #a (2)")), (second, (9, 6, 3, 2, " #b (4)"))]):
+        read = spark.sparkContext.accumulator(0)
+
+        def counted(batches, read=read):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        feed.take(spark.createDataFrame(rows, "msg_partition int, msg_offset long, arrival_ts timestamp, value string")
+                  .mapInArrow(counted, "msg_partition int, msg_offset long, arrival_ts timestamp, value string"), batch_id)
+        assert read.value == len(rows)
+        assert [tuple(r)[1:] for r in feed.tally(spark).collect()] == [tally]
