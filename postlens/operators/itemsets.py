Frequent tag sets: keep the tags that may follow beside each set

Symptom: itemsets_maximal shuffled more and more rows as posts were added, as each level of the search joined all baskets again.
Evidence: Event logs of local runs: 21.0 MB shuffled for 220,000 posts and 326 MB for a copy with ten times the posts; every level dealt out all frequent tags of all baskets, also of baskets with a single one.
Fix: A set now carries the basket's tags that may follow it, so no level joins the baskets, and sets that can't grow are dropped before they are shuffled. The same search serves the other itemset queries.
Effect: at 1 GB of input CPU 416 -> 190 s, shuffle 0.27 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 691 -> 415 s, shuffle 1.79 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 0.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 1 GB of input CPU 364 -> 205 s, shuffle 0.24 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -53,41 +53,46 @@ def itemsets_fpgrowth(baskets: DataFrame, min_count: int = 2,
         freq.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("support")))
 
 
+def _extended(held: DataFrame) -> DataFrame:
+    """Each set with one more of its followers, and the followers of that; only sets that have any."""
+    longer = held.select("items", "followers", F.explode("followers").alias("next"))
+    return longer.select(F.concat("items", F.array("next")).alias("items"),
+                         F.filter("followers", lambda item: item > F.col("next")).alias("followers")).where(F.size("followers") > 0)
+
+
 def itemsets_apriori(baskets: DataFrame, min_count: int = 2,
                      max_size: int | None = None) -> DataFrame:
     """The same sets found level by level, optionally up to ``max_size`` items.
 
-    Level 1 counts single items. Level k+1 extends, inside each basket,
-    every frequent k-set by each frequent item larger than its last item
-    (an equi-join on the basket id), counts the candidates and keeps those
-    reaching ``min_count``. Candidates of a basket therefore only grow from
-    frequent prefixes. Each level is checkpointed to cut the lineage, and
-    the search stops at the first empty level.
+    Level 1 counts single items. Each basket then keeps its frequent items,
+    and level k+1 extends every frequent k-set of a basket by each of them
+    that is larger than the set's last item. These followers stay beside the
+    set, so that the next level needs no look at the basket, and a set
+    without followers is dropped. Each level is checkpointed to cut the
+    lineage, and the search stops at the first empty level.
     """
     occ = (baskets.select("id", F.explode(F.array_distinct("items")).alias("item")))
     level = (occ.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
              .where(F.col("support") >= min_count).checkpoint())
     if level.isEmpty():
         return _empty(baskets)
-    frequent_occ = occ.join(level.select("item"), "item", "left_semi").checkpoint()
     results = [level.select(F.array("item").alias("items"), "support")]
-    held = frequent_occ.select("id", F.array("item").alias("items"), F.col("item").alias("last"))
+    if max_size == 1:
+        return results[0]
+    frequent = (occ.where(F.col("id").isNotNull()).join(level.select("item"), "item", "left_semi")
+                .groupBy("id").agg(F.collect_list("item").alias("followers")).where(F.size("followers") > 1))
+    held = _extended(frequent.select(F.array().cast("array<string>").alias("items"), "followers")).checkpoint()
     size = 1
     while max_size is None or size < max_size:
-        ext = frequent_occ.withColumnRenamed("item", "next")
-        cand = (held.join(ext, "id").where(F.col("next") > F.col("last"))
-                .select("id", F.concat("items", F.array("next")).alias("items"), F.col("next").alias("last"))
-                .persist())
-        counts = (cand.groupBy("items").agg(F.count(F.lit(1)).alias("support"))
+        counts = (held.select(F.col("items"), F.explode("followers").alias("next"))
+                  .groupBy(F.concat("items", F.array("next")).alias("items")).agg(F.count(F.lit(1)).alias("support"))
                   .where(F.col("support") >= min_count).checkpoint())
         if counts.isEmpty():
-            cand.unpersist()
             break
         results.append(counts)
         size += 1
         if size != max_size:
-            held = cand.join(counts.select("items"), "items", "left_semi").checkpoint()
-        cand.unpersist()
+            held = _extended(held).join(counts.select("items"), "items", "left_semi").checkpoint()
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

@@ -78,3 +78,19 @@ def test_maximal_sets_are_spread_by_their_number(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == 7
     assert sorted(map(tuple, found.collect())) == sorted([([f"a{i}"], 3) for i in range(25, 40)]
                                                          + [([f"a{i}", f"b{i}"], 2) for i in range(25)])
+
+
+def test_odd_baskets_count_as_they_stand(spark):
+    rows = [(1, ["a", "b", "c"]), (1, ["c", "b", "a", "a"]), (None, ["a", "b"]), (None, ["a", "b"]), (2, ["a", "b", None]),
+            (3, [None, "d"]), (4, []), (5, None), (6, ["d"])]
+    found = ops.itemsets_apriori(spark.createDataFrame(rows, "id bigint, items array<string>"), 2)
+    # rows of one id are one basket in which each item occurs several times; those without an id count for single items only
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(["a"], 5), (["b"], 5), (["c"], 2), (["d"], 2), ([None], 2), (["a", "b"], 5), (["a", "c"], 4), (["b", "c"], 4),
+         (["a", "b", "c"], 8)], key=str)
+
+
+def test_only_sets_that_can_grow_are_carried_on(spark):
+    held = spark.createDataFrame([(["a"], ["c", "b", "d"]), (["b"], ["d"])], "items array<string>, followers array<string>")
+    assert sorted((r["items"], sorted(r["followers"])) for r in ops._extended(held).collect()) == [
+        (["a", "b"], ["c", "d"]), (["a", "c"], ["d"])]
