@@ -232,7 +232,8 @@ def linked_vectors(vectors: DataFrame, length: int, cosine: float = COSINE) -> D
     dealt_type = StructType([StructField("task", LongType()), StructField("visits", BooleanType()),
                              *vectors.select("id", "copies", "vector").schema.fields])
     dealt = vectors.select("id", "copies", "vector").mapInArrow(_deal(blocks, length, halvings, parts, slices), dealt_type)
-    return (dealt.repartition(int(parts.sum()) * slices, "task").sortWithinPartitions("task", "visits")
+    # by number, not by hash, which would put several groups into one task and leave others idle
+    return (dealt.repartitionById(int(parts.sum()) * slices, F.col("task").cast("int")).sortWithinPartitions("task", "visits")
             .mapInArrow(_compare(blocks, length, block_starts, slices), "a long, b long, n_links long"))
 
 

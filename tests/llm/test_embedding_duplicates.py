@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postlens.llm import embedding_duplicates as ed
@@ -63,3 +64,19 @@ def test_repeated_and_missing_ids(spark):
     got = ed.duplicate_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert sorted(map(tuple, got), key=str) == sorted(
         [(1, 2, 1, True), (1, 2, 1, True), (None, 2, 1, False), (None, 0, None, True), (4, 0, 4, True)], key=str)
+
+
+def test_each_group_of_vectors_has_a_task_of_its_own(spark, monkeypatch):
+    def groups(*_):
+        def count(batches):
+            n = len({task for batch in batches for task in batch.column("task").to_pylist()})
+            yield pa.RecordBatch.from_arrays([pa.array([n])] * 3, names=["a", "b", "n_links"])
+        return count
+
+    monkeypatch.setattr(ed, "_compare", groups)
+    monkeypatch.setattr(ed, "PART_ENTRIES", 16 * 40)
+    vectors = spark.createDataFrame([(i, 1, row) for i, row in enumerate(clusters(400, 16, 3, 0.3))],
+                                    "id long, copies long, vector array<double>")
+    found = [r.a for r in ed.linked_vectors(vectors, 16).collect()]
+    assert len(found) > 10
+    assert max(found) == 1
